@@ -1,0 +1,44 @@
+"""Shared fixtures: one local Spark session and the test-data folders.
+
+The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
+``TEST_DATA_DIR`` environment variable.
+"""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+
+from corvid.session import local_session
+
+
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = local_session(cores=8, shuffle_partitions=8, app="corvid-tests")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="corvid-test-ckpt-"))
+    yield session
+
+
+@pytest.fixture(scope="session")
+def sf001() -> str:
+    return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sf0001() -> str:
+    return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
