@@ -29,8 +29,14 @@ MATCH_KEYS = ["matchId", "competition", "season", "homeTeam", "awayTeam"]
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per ``eventId``; repeated rows are identical copies."""
-    return events.dropDuplicates(["eventId"])
+    """One row per ``eventId``.
+
+    Rows sharing an ``eventId`` are identical copies, so a whole-row ``distinct``
+    keeps exactly one per event.  It plans as a hash aggregate keyed by the row
+    (removing copies map-side first), where keeping the first row per ``eventId``
+    would need a sort-based aggregate over string and array buffers.
+    """
+    return events.distinct()
 
 
 def _contains(tag: str) -> Column:
@@ -54,18 +60,13 @@ def goal_events(events: DataFrame) -> DataFrame:
     """
     own = _contains("Own goal")
     opponent = F.when(F.col("eventTeam") == F.col("homeTeam"), F.col("awayTeam")).otherwise(F.col("homeTeam"))
-    goals = distinct_events(
-        events.filter(is_goal()).select(
-            "eventId", "matchId", "competition", "season", "homeTeam", "awayTeam",
-            "eventTeam", "eventPeriod", "eventTime", "tags", "event",
-        )
-    )
-    return goals.select(
+    goals = events.filter(is_goal()).select(
         "eventId", "matchId", "competition", "season", "homeTeam", "awayTeam", "eventTeam",
         "eventPeriod", "eventTime",
         own.alias("isOwnGoal"),
         F.when(own, opponent).otherwise(F.col("eventTeam")).alias("scoringTeam"),
     )
+    return distinct_events(goals)
 
 
 def team_match_goals(goals: DataFrame) -> DataFrame:

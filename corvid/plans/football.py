@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corvid import schemas
 from corvid.operators import football as fb
+from corvid.plans.sqlutil import rounded
 from corvid.session import table_path
 from corvid.sources.readers import parquet_declared, read_table
 
@@ -135,9 +136,7 @@ def player_season_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- DuckDB SQL
 
 
-def _round(expr: str, places: int) -> str:
-    """Half-away-from-zero rounding of a double through a decimal, as Spark rounds."""
-    return f"CAST(round(CAST({expr} AS DECIMAL(38, 10)), {places}) AS DOUBLE)"
+_round = rounded
 
 
 _EVENTS = """ev AS (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
@@ -10,14 +11,20 @@ import duckdb
 import pandas as pd
 
 
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
-    """Run ``sql`` in DuckDB with every ``<name>.parquet`` of ``data_dir`` as view ``name``."""
+def duck_connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every ``<name>.parquet`` of ``data_dir`` as view ``name``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for f in os.listdir(data_dir):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW \"{f[:-8]}\" AS SELECT * FROM read_parquet('{os.path.join(data_dir, f)}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duck(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows (as Python objects) of ``sql`` over the tables of ``data_dir``."""
+    cur = duck_connect(data_dir).execute(sql)
+    return [d[0] for d in cur.description], cur.fetchall()
 
 
 def _norm(v):
@@ -43,6 +50,8 @@ def _norm(v):
         return v
     if isinstance(v, float):
         return v
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     try:
         import numpy as np
 
@@ -80,10 +89,10 @@ def rows_of_pandas(pdf: pd.DataFrame) -> list[tuple]:
 
 def assert_same(spark_df, data_dir: str, sql: str, tol: float = 1e-6, ordered: bool = False) -> int:
     """Assert equal column names and equal rows (as multisets unless ``ordered``)."""
-    expected = duck(data_dir, sql)
-    assert list(spark_df.columns) == list(expected.columns), (spark_df.columns, list(expected.columns))
+    columns, expected = duck(data_dir, sql)
+    assert list(spark_df.columns) == columns, (spark_df.columns, columns)
     got = rows_of_spark(spark_df)
-    want = rows_of_pandas(expected)
+    want = [tuple(_norm(v) for v in r) for r in expected]
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
