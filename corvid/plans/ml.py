@@ -33,6 +33,14 @@ def regression_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _points(spark, data_dir).select("point_id", "split")
 
 
+def regression_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded random 80/20 split; disjoint and complete, but which rows fall where
+    depends on how the table is partitioned."""
+    points = read_table(spark, data_dir, "calibration_points", ["point_id"])
+    train, test = ml.random_split(points, (0.8, 0.2), seed=1)
+    return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+
+
 def linear_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.line_coefficients(spark, _model(spark, data_dir))
 

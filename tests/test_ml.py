@@ -38,6 +38,14 @@ def test_split_is_complete_and_disjoint(spark, sf001):
     assert {r.split for r in split.select("split").distinct().collect()} == {"train", "test"}
 
 
+def test_random_split_is_complete_disjoint_and_near_the_weights(spark, sf001):
+    split = ml.regression_random_split(spark, sf001)
+    ids = split.select("point_id")
+    assert ids.count() == ids.distinct().count() == ml._points(spark, sf001).count()
+    share = split.filter(F.col("split") == "test").count() / ids.count()
+    assert 0.15 < share < 0.25
+
+
 def test_cyclic_scores_never_fall(spark):
     rows = [(0, 23), (0, 1), (5, 5), (12, 14), (3, 20)]
     df = spark.createDataFrame(rows, "label int, prediction int")
