@@ -246,41 +246,49 @@ def _team_sheets(matches: DataFrame, lengths: DataFrame) -> DataFrame:
     return played.select("matchId", "matchLength", F.inline(F.array(sheet("homeTeamData"), sheet("awayTeamData"))))
 
 
-def _earliest_exit(player: Column, not_before: Column | None = None) -> Column:
-    """Minute of the earliest substitution of the same team that takes ``player`` off."""
+def _earliest_exit(subs: Column, player: Column, not_before: Column | None = None) -> Column:
+    """Minute of the earliest substitution in ``subs`` that takes ``player`` off."""
     def takes_off(s: Column) -> Column:
         cond = s.isNotNull() & (s["playerOut"] == player)
         return cond & (s["minute"] >= not_before) if not_before is not None else cond
 
-    return F.array_min(F.transform(F.filter(F.col("subs"), takes_off), lambda s: s["minute"]))
+    return F.array_min(F.transform(F.filter(subs, takes_off), lambda s: s["minute"]))
 
 
-def _starters(sheets: DataFrame) -> DataFrame:
-    rows = sheets.select("matchId", "matchLength", "team", "subs", F.explode("lineup").alias("playerId"))
-    exit_minute = _earliest_exit(F.col("playerId"))
-    return rows.select(
-        "matchId", "team", "playerId",
-        F.lit(0).alias("onFieldStart"),
-        F.coalesce(exit_minute, F.col("matchLength")).alias("onFieldEnd"),
-        exit_minute.isNotNull().alias("takenOff"),
+def _stint(player: Column, start: Column, end: Column, taken_off: Column, starter: bool) -> Column:
+    return F.struct(
+        player.alias("playerId"),
+        start.cast("int").alias("onFieldStart"),
+        end.cast("int").alias("onFieldEnd"),
+        taken_off.alias("takenOff"),
+        F.lit(starter).alias("starter"),
     )
 
 
-def _substitutes(sheets: DataFrame, strict: bool) -> DataFrame:
-    rows = sheets.select("matchId", "matchLength", "team", "subs", F.explode("subs").alias("sub")).filter(
-        F.col("sub").isNotNull() & F.col("sub.playerIn").isNotNull()
-    )
-    start = F.col("sub.minute")
-    if strict:
-        exit_minute = _earliest_exit(F.col("sub.playerIn"), not_before=start)
-        end = F.greatest(F.coalesce(exit_minute, F.col("matchLength")), start)
-        taken = exit_minute.isNotNull()
-    else:
-        end, taken = F.col("matchLength"), F.lit(False)
-    return rows.select(
-        "matchId", "team", F.col("sub.playerIn").alias("playerId"),
-        start.alias("onFieldStart"), end.alias("onFieldEnd"), taken.alias("takenOff"),
-    )
+def _sheet_stints(strict: bool) -> Column:
+    """All stints of one team sheet as an array of structs, built in a single pass."""
+    subs, length = F.col("subs"), F.col("matchLength")
+
+    def starter(p: Column) -> Column:
+        exit_minute = _earliest_exit(subs, p)
+        return _stint(p, F.lit(0), F.coalesce(exit_minute, length), exit_minute.isNotNull(), True)
+
+    def substitute(s: Column) -> Column:
+        start = s["minute"]
+        if strict:
+            exit_minute = _earliest_exit(subs, s["playerIn"], not_before=start)
+            end = F.greatest(F.coalesce(exit_minute, length), start)
+            return _stint(s["playerIn"], start, end, exit_minute.isNotNull(), False)
+        return _stint(s["playerIn"], start, length, F.lit(False), False)
+
+    substitutes = F.transform(F.filter(subs, lambda s: s.isNotNull() & s["playerIn"].isNotNull()), substitute)
+    starters = F.transform(F.col("lineup"), starter)
+    return F.when(F.col("lineup").isNull(), substitutes).otherwise(F.concat(starters, substitutes))
+
+
+def _all_stints(matches: DataFrame, lengths: DataFrame, strict: bool) -> DataFrame:
+    sheets = _team_sheets(matches, lengths)
+    return sheets.select("matchId", "team", F.inline(_sheet_stints(strict)))
 
 
 def player_stints(matches: DataFrame, lengths: DataFrame, strict: bool = False) -> DataFrame:
@@ -292,22 +300,21 @@ def player_stints(matches: DataFrame, lengths: DataFrame, strict: bool = False)
     ``strict``: a substitute also leaves when taken off, lengths are never
     negative, and ``takenOff`` tells whether the end came from a substitution.
     """
-    sheets = _team_sheets(matches, lengths)
-    stints = _starters(sheets).unionByName(_substitutes(sheets, strict))
+    stints = _all_stints(matches, lengths, strict)
     cols = ["matchId", "team", "playerId", "onFieldStart", "onFieldEnd"]
     return stints.select(*cols, "takenOff") if strict else stints.select(*cols)
 
 
 def starting_player_minutes(matches: DataFrame, lengths: DataFrame) -> DataFrame:
     """Minutes of every starter: to the substitution taking them off, else the whole match."""
-    sheets = _team_sheets(matches, lengths)
-    return _starters(sheets).select("matchId", "team", "playerId", F.col("onFieldEnd").alias("minutes"))
+    return _all_stints(matches, lengths, strict=False).filter(F.col("starter")).select(
+        "matchId", "team", "playerId", F.col("onFieldEnd").alias("minutes")
+    )
 
 
 def substitute_player_minutes(matches: DataFrame, lengths: DataFrame) -> DataFrame:
     """Minutes of every substitute counted to the end of the match."""
-    sheets = _team_sheets(matches, lengths)
-    return _substitutes(sheets, strict=False).select(
+    return _all_stints(matches, lengths, strict=False).filter(~F.col("starter")).select(
         "matchId", "team", "playerId", (F.col("onFieldEnd") - F.col("onFieldStart")).alias("minutes")
     )
 
