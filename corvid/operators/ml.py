@@ -8,6 +8,7 @@ the forest).  Everything else stays a lazy DataFrame.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -179,9 +180,16 @@ def fit_calendar_case(dataset: DataFrame, case: CalendarCase, num_trees: int = 5
     ).select(F.lit(case.name).alias("case"), "*")
 
 
-def calendar_classifier_metrics(dataset: DataFrame, cases: Sequence[CalendarCase] = SIX_CASES, **forest) -> DataFrame:
-    """One metrics row per case; one distributed forest fit per case."""
-    frames = [fit_calendar_case(dataset, c, **forest) for c in cases]
+def calendar_classifier_metrics(
+    dataset: DataFrame, cases: Sequence[CalendarCase] = SIX_CASES, parallel_fits: int = 4, **forest
+) -> DataFrame:
+    """One metrics row per case; one distributed forest fit per case.
+
+    The fits are independent, so up to ``parallel_fits`` of them are submitted at
+    once from driver threads and their Spark jobs share the executors.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, len(cases)))) as pool:
+        frames = list(pool.map(lambda c: fit_calendar_case(dataset, c, **forest), cases))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
