@@ -46,11 +46,19 @@ def image_coverage(images: DataFrame) -> DataFrame:
     )
 
 
+def annotation_keys(images: DataFrame, metadata: DataFrame) -> DataFrame:
+    """``origin`` -> ``hexcode``, ``annotation``, ``group`` for images whose file stem
+    equals a metadata ``hexcode`` (exact, case-sensitive).  Reads only ``origin``."""
+    keyed = images.select("origin", file_stem("origin", ".png").alias("hexcode"))
+    return keyed.join(metadata.select("hexcode", "annotation", "group"), "hexcode", "inner").select(
+        "origin", "hexcode", "annotation", "group"
+    )
+
+
 def annotate(coverage: DataFrame, metadata: DataFrame) -> DataFrame:
     """Coverage rows joined to metadata by file stem = ``hexcode`` (exact, case-sensitive)."""
-    keyed = coverage.withColumn("hexcode", file_stem("origin", ".png"))
-    meta = metadata.select("hexcode", "annotation", "group")
-    return keyed.join(meta, "hexcode", "inner").select(
+    keys = annotation_keys(coverage.select("origin"), metadata)
+    return coverage.join(keys, "origin", "inner").select(
         "origin", "hexcode", "annotation", "group", "coloredPixelCount", "totalPixelCount", "coloredRatio"
     )
 
@@ -69,7 +77,10 @@ def least_colored(annotated: DataFrame, k: int = 5) -> DataFrame:
 
 def ranked_colors(histogram: DataFrame, annotated: DataFrame) -> DataFrame:
     """Coloured-pixel counts per (annotation, colour), images sharing an annotation merged,
-    with ``rank`` = 1 + number of the annotation's colours with a larger count."""
+    with ``rank`` = 1 + number of the annotation's colours with a larger count.
+
+    ``annotated`` needs only ``origin`` and ``annotation`` (``annotation_keys`` suffices).
+    """
     counts = (
         histogram.filter(F.col("color") != NO_COLOR)
         .join(annotated.select("origin", "annotation"), "origin", "inner")

@@ -42,6 +42,10 @@ def annotate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return img.annotate(image_coverage(spark, data_dir), _metadata(spark, data_dir))
 
 
+def _annotation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return img.annotation_keys(read_table(spark, data_dir, "image_files", ["origin"]), _metadata(spark, data_dir))
+
+
 def most_colored_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return img.most_colored(annotate_images(spark, data_dir), MOST_K)
 
@@ -51,7 +55,7 @@ def least_colored_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_image_colors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return img.ranked_colors(image_color_histogram(spark, data_dir), annotate_images(spark, data_dir))
+    return img.ranked_colors(image_color_histogram(spark, data_dir), _annotation_keys(spark, data_dir))
 
 
 def image_color_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +68,7 @@ def color_signature_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_images_by_color(spark: SparkSession, data_dir: str) -> DataFrame:
     return img.top_images_by_color(
-        annotate_images(spark, data_dir), image_color_histogram(spark, data_dir), GROUP, COLOR, TOP_BY_COLOR_K
+        _annotation_keys(spark, data_dir), image_color_histogram(spark, data_dir), GROUP, COLOR, TOP_BY_COLOR_K
     )
 
 
