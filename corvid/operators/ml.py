@@ -146,11 +146,12 @@ def cyclic_scores(predictions: DataFrame, cycle: int, names: Sequence[str] = ("e
     )
 
 
-def fit_calendar_case(dataset: DataFrame, case: CalendarCase, num_trees: int = 50, max_depth: int = 8,
-                      seed: int = 7) -> DataFrame:
+def calendar_predictions(dataset: DataFrame, case: CalendarCase, num_trees: int = 50, max_depth: int = 8,
+                         seed: int = 7) -> DataFrame:
     """Trains a random forest for one case on the training days and scores the held-out days.
 
-    Returns one row: case, test_rows, accuracy, within_1, within_2, avg_true_probability.
+    Returns the held-out rows with ``label``, ``prediction``, ``probability`` and
+    ``p_true`` (the probability given to the true label).
     """
     rows = dataset.filter(F.col("case") == case.name).select(
         "time",
@@ -164,11 +165,19 @@ def fit_calendar_case(dataset: DataFrame, case: CalendarCase, num_trees: int = 5
     model = RandomForestClassifier(
         featuresCol="fv", labelCol="y", numTrees=num_trees, maxDepth=max_depth, seed=seed
     ).fit(train)
-    scored = model.transform(test).select(
-        "prediction",
+    return model.transform(test).select(
+        "time",
         F.col("y").alias("label"),
+        "prediction",
+        "probability",
         F.get(vector_to_array("probability"), F.col("y").cast("int")).alias("p_true"),
     )
+
+
+def fit_calendar_case(dataset: DataFrame, case: CalendarCase, **forest) -> DataFrame:
+    """One metrics row for a case: test_rows, accuracy, within_1, within_2 (percent of
+    held-out rows whose cyclic distance is 0, <= 1, <= 2) and avg_true_probability."""
+    scored = calendar_predictions(dataset, case, **forest)
     diff = F.abs(F.col("prediction") - F.col("label"))
     d = F.least(diff, F.lit(float(case.cycle)) - diff)
     return scored.agg(

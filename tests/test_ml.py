@@ -80,3 +80,16 @@ def test_forest_beats_majority_on_all_features(spark, metrics):
               WHERE "case" = '{case}' AND (time // 86400) % 5 = 0 GROUP BY label)""",
         )
         assert by_case[case].accuracy > float(freq[0][0]), case
+
+
+def test_accuracy_agrees_with_the_built_in_evaluator(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    dataset = ml.calendar_dataset(spark, data_dir)
+    case = mlops.SIX_CASES[2]
+    scored = mlops.calendar_predictions(dataset, case).cache()
+    built_in = MulticlassClassificationEvaluator(metricName="accuracy", labelCol="label").evaluate(scored)
+    ours = mlops.cyclic_scores(scored, case.cycle).first().exact
+    assert abs(built_in * 100 - ours) < 1e-9
+    scored.unpersist()
