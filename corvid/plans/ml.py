@@ -94,17 +94,18 @@ REGRESSION_SPLIT_SQL = f"WITH {_SPLIT} SELECT point_id, split FROM pts"
 
 LINEAR_REGRESSION_FIT_SQL = f"WITH {_SPLIT} SELECT * FROM fit"
 
+_LINE = "(SELECT intercept FROM fit) + (SELECT slope FROM fit) * "
+
 REGRESSION_PREDICTIONS_SQL = f"""WITH {_SPLIT}
-SELECT p.point_id, p.X, p.label, p.split, f.intercept + f.slope * p.X AS prediction FROM pts p, fit f"""
+SELECT point_id, X, label, split, {_LINE}X AS prediction FROM pts"""
 
 REGRESSION_RMSE_SQL = f"""WITH {_SPLIT}
-SELECT p.split, CAST(count(*) AS BIGINT) AS rows,
-       sqrt(avg(power(f.intercept + f.slope * p.X - p.label, 2))) AS rmse
-FROM pts p, fit f GROUP BY p.split"""
+SELECT split, CAST(count(*) AS BIGINT) AS rows, sqrt(avg(power({_LINE}X - label, 2))) AS rmse
+FROM pts GROUP BY split"""
 
 REGRESSION_PREDICT_NEW_SQL = f"""WITH {_SPLIT}
-SELECT {NEW_X_START} + {NEW_X_STEP} * i AS X, f.intercept + f.slope * ({NEW_X_START} + {NEW_X_STEP} * i) AS prediction
-FROM range({NEW_X_COUNT}) t(i), fit f"""
+SELECT {NEW_X_START} + {NEW_X_STEP} * i AS X, {_LINE}({NEW_X_START} + {NEW_X_STEP} * i) AS prediction
+FROM range({NEW_X_COUNT}) t(i)"""
 
 _LOCAL = f"timezone('{ZONE}', to_timestamp(time))"
 

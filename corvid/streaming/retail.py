@@ -7,15 +7,18 @@ this small, complete output mode (which keeps all state) is affordable and
 lets the best days be re-ranked after every file.
 
 Progress and state live in a checkpoint folder, so a stopped query restarts
-where it left off without losing or double-counting a file.  Each micro-batch
-overwrites the sink folder with the complete result, which makes a re-run of a
-batch after a failure idempotent.
+where it left off without losing or double-counting a file.  Each run of the
+query writes into a new folder of its own under the sink folder, and each
+micro-batch of that run replaces the run's folder with the complete result;
+a batch re-run after a failure therefore writes the same rows again, and
+nothing written by an earlier run is ever removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from corvid import schemas
 from corvid.operators.sales import best_days, daily_sales
@@ -46,14 +49,19 @@ def best_days_updates(stream: DataFrame, k: int = 8) -> DataFrame:
     return best_days(daily_sales(stream), k)
 
 
-def run_until_caught_up(result: DataFrame, sink_folder: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
+def run_until_caught_up(result: DataFrame, sink_folder: str, checkpoint: str, name: str | None = None) -> str | None:
     """Processes every file present now, one micro-batch per trigger, then stops.
 
-    Each batch's complete result replaces the Parquet files in ``sink_folder``.
-    Returns the finished query (for its progress log).
+    Returns the folder holding this run's final complete result (a new folder
+    under ``sink_folder``), or None when no new file arrived since the last run,
+    in which case the previous run's folder is still the latest result.
     """
+    run_folder = f"{sink_folder.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    batches: list[int] = []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink_folder)
+        batch.write.mode("overwrite").parquet(run_folder)
+        batches.append(batch_id)
 
     writer = (
         result.writeStream.outputMode("complete")
@@ -65,4 +73,4 @@ def run_until_caught_up(result: DataFrame, sink_folder: str, checkpoint: str, na
         writer = writer.queryName(name)
     query = writer.start()
     query.awaitTermination()
-    return query
+    return run_folder if batches else None
