@@ -24,12 +24,29 @@ def released_between(games: DataFrame, start: str | dt.date, end: str | dt.date)
     return games.filter(F.col("release_date").between(_date(start), _date(end)))
 
 
-def publisher_totals(games: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
-    """North-American sales per publisher (text compared exactly; NULL publishers form one group)."""
+def publisher_year_totals(games: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
+    """One pass over the releases in range: per (publisher, release year) the summed
+    regional and global sales and the number of rows without regional sales.
+
+    Every publisher-level answer below is derived from this small table, so the
+    sales table is scanned and shuffled (after map-side combining) once.
+    """
     return (
         released_between(games, start, end)
-        .groupBy("publisher")
-        .agg(F.sum("na_sales").alias("total_na_sales"))
+        .groupBy("publisher", F.year("release_date").alias("year"))
+        .agg(
+            F.sum("na_sales").alias("na_total"),
+            F.sum("total_sales").alias("global_total"),
+            F.count_if(F.col("na_sales").isNull()).alias("missing_count"),
+        )
+    )
+
+
+def publisher_totals(year_totals: DataFrame) -> DataFrame:
+    """North-American sales per publisher (text compared exactly; NULL publishers form
+    one group; NULL when no row has a figure) and the rows lacking one."""
+    return year_totals.groupBy("publisher").agg(
+        F.sum("na_total").alias("total_na_sales"), F.sum("missing_count").alias("missing_count")
     )
 
 
@@ -39,30 +56,17 @@ def top_publisher(totals: DataFrame) -> DataFrame:
     return top_k(candidates, [F.desc("total_na_sales"), F.asc("publisher")], 1)
 
 
-def _rows_of(games: DataFrame, top: DataFrame, start, end) -> DataFrame:
-    # ``top`` is at most one row (a limit of 1), so broadcasting it is bounded.
-    return released_between(games, start, end).join(F.broadcast(top.select("publisher")), "publisher", "left_semi")
-
-
-def missing_sales_count(games: DataFrame, top: DataFrame, start, end) -> DataFrame:
+def missing_sales_count(top: DataFrame) -> DataFrame:
     """Rows of the top publisher in range whose regional sales are NULL (rows, not titles)."""
-    counts = _rows_of(games, top, start, end).groupBy("publisher").agg(
-        F.count_if(F.col("na_sales").isNull()).alias("missing_count")
-    )
-    return top.select("publisher").join(counts, "publisher", "left").select(
-        "publisher", F.coalesce(F.col("missing_count"), F.lit(0).cast("long")).alias("missing_count")
-    )
+    return top.select("publisher", "missing_count")
 
 
-def publisher_yearly_sales(games: DataFrame, top: DataFrame, start, end) -> DataFrame:
+def publisher_yearly_sales(year_totals: DataFrame, top: DataFrame) -> DataFrame:
     """The top publisher's regional and global sales per release year, rounded to 2 places."""
-    return (
-        _rows_of(games, top, start, end)
-        .groupBy(F.year("release_date").alias("year"))
-        .agg(
-            F.round(F.sum("na_sales"), 2).alias("na_total"),
-            F.round(F.sum("total_sales"), 2).alias("global_total"),
-        )
+    # ``top`` is at most one row (a limit of 1), so broadcasting it is bounded.
+    years = year_totals.join(F.broadcast(top.select("publisher")), "publisher", "left_semi")
+    return years.select(
+        "year", F.round("na_total", 2).alias("na_total"), F.round("global_total", 2).alias("global_total")
     )
 
 

@@ -52,7 +52,13 @@ def regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ml.rmse_by(regression_predictions(spark, data_dir), "split")
+    """Error per split, written in Spark SQL over the predictions DataFrame (passed as a
+    query argument, so no session-wide view name is needed)."""
+    return spark.sql(
+        """SELECT split, count(*) AS rows, sqrt(avg(power(prediction - label, 2))) AS rmse
+           FROM {predictions} GROUP BY split""",
+        predictions=regression_predictions(spark, data_dir),
+    )
 
 
 def regression_predict_new(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,24 +13,30 @@ START, END = "2006-01-01", "2015-12-31"
 BEST_DAYS_K = 8
 
 
-def _games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "game_sales")
+def _year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    games = read_table(spark, data_dir, "game_sales", ["publisher", "release_date", "total_sales", "na_sales"])
+    return sales.publisher_year_totals(games, START, END)
+
+
+def _top(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.top_publisher(sales.publisher_totals(_year_totals(spark, data_dir)))
 
 
 def publisher_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.publisher_totals(_games(spark, data_dir), START, END)
+    return sales.publisher_totals(_year_totals(spark, data_dir)).select("publisher", "total_na_sales")
 
 
 def top_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.top_publisher(publisher_region_totals(spark, data_dir))
+    return _top(spark, data_dir).select("publisher", "total_na_sales")
 
 
 def top_publisher_missing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.missing_sales_count(_games(spark, data_dir), top_publisher(spark, data_dir), START, END)
+    return sales.missing_sales_count(_top(spark, data_dir))
 
 
 def top_publisher_yearly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.publisher_yearly_sales(_games(spark, data_dir), top_publisher(spark, data_dir), START, END)
+    year_totals = _year_totals(spark, data_dir)
+    return sales.publisher_yearly_sales(year_totals, sales.top_publisher(sales.publisher_totals(year_totals)))
 
 
 def retail_best_selling_days(spark: SparkSession, data_dir: str) -> DataFrame:
