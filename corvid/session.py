@@ -40,13 +40,16 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one only when none is set.
+    """Return the shared checkpoint folder, creating a private one only for local runs.
 
-    On a cluster the setting is always present and is used as is.  A local run
-    without it (a test, a laptop) gets a fresh folder of its own.
+    On a cluster the folder must be shared by every executor, so an unset
+    ``spark.checkpoint.dir`` is an error there.  A local-mode run without it (a
+    test, a laptop) gets a fresh folder of its own.
     """
     root = checkpoint_root(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="corvid-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
