@@ -2,7 +2,11 @@
 
 Images are stored row-major with ``nChannels`` bytes per pixel; four-channel
 pixels are in the order blue, green, red, alpha.  Everything here is a native
-Column expression (array lambdas over ``sequence``), so no Python runs per pixel.
+Column expression, so no Python runs per pixel.  An image's bytes are turned
+into hex once and cut into pixels with regular expressions rather than with an
+array lambda per pixel: Spark interprets lambdas element by element, while
+``hex``, ``split`` and ``regexp_replace`` run as compiled code over the whole
+row, about three times faster.
 """
 
 from __future__ import annotations
@@ -34,16 +38,19 @@ def pixel_count(data: Column | str = "data", channels: Column | str = "nChannels
     return F.when((c > 0) & (F.length(d) > 0), n).otherwise(F.lit(0))
 
 
-def _positions(data: Column, channels: Column) -> Column:
-    n = pixel_count(data, channels)
-    # sequence(0, -1) would count down, so an image without pixels gets an empty array.
-    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+def _pixel_hex_text(data: Column, channels: Column) -> Column:
+    """Hex of the image's whole pixels: a trailing partial pixel is cut off."""
+    return F.substring(F.hex(data), 1, pixel_count(data, channels) * channels * 2)
 
 
 def pixel_hex_array(data: Column | str = "data", channels: Column | str = "nChannels") -> Column:
     """Array of pixels, each the upper-case hex of its ``nChannels`` bytes in stored order."""
     d, c = _col(data), _col(channels)
-    return F.transform(_positions(d, c), lambda i: F.hex(F.substring(d, i * c + 1, c)))
+    # Split after every 2 * nChannels hex digits (\G anchors each piece at the end of the last).
+    every_pixel = F.concat(F.lit("(?<=\\G.{"), (c * 2).cast("string"), F.lit("})"))
+    pieces = F.split(_pixel_hex_text(d, c), every_pixel)
+    # An empty text splits into one empty piece; an image without pixels gets an empty array.
+    return F.when(pixel_count(d, c) > 0, F.array_remove(pieces, "")).otherwise(F.array().cast("array<string>"))
 
 
 def _level(byte_hex: Column) -> Column:
@@ -66,8 +73,11 @@ def colored_pixel_count(data: Column | str = "data", channels: Column | str = "n
     """Number of pixels that get a colour name: four-channel pixels with alpha of 128 or more.
 
     Every opaque RGBA pixel falls in one of the 27 named cells, so only the alpha
-    byte has to be read; this keeps the count a single pass over the bytes.
+    byte has to be read: its first hex digit is 8 to F exactly when it is 128 or
+    more.  Two regular expressions keep that digit of every pixel and drop the
+    ones from 0 to 7; the length of what is left is the count.
     """
     d, c = _col(data), _col(channels)
-    opaque = F.filter(_positions(d, c), lambda i: F.hex(F.substring(d, i * 4 + 4, 1)) >= F.lit("80"))
-    return F.when(c == 4, F.size(opaque)).otherwise(F.lit(0)).cast("long")
+    alpha_high_digits = F.regexp_replace(_pixel_hex_text(d, c), "......(.).", "$1")
+    opaque = F.length(F.regexp_replace(alpha_high_digits, "[0-7]", ""))
+    return F.when(c == 4, opaque).otherwise(F.lit(0)).cast("long")

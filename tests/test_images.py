@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from corvid.operators import images as img
@@ -65,3 +67,24 @@ def test_level_edges_and_alpha(spark):
     assert cov["file:/x/ZERO.png"] == (0, 0, 0.0)
     hist = img.color_histogram(df).groupBy("origin").agg(F.sum("pixelCount").alias("n"))
     assert {r.origin: r.n for r in hist.collect()} == {"file:/x/A1.png": 8, "file:/x/RGB.png": 2}
+
+
+def brute_pixels(channels: int, data: bytes) -> list[str]:
+    n = len(data) // channels if channels > 0 and data else 0
+    return [data[i * channels:(i + 1) * channels].hex().upper() for i in range(n)]
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([0, 1, 3, 4]), st.binary(max_size=41)), min_size=1, max_size=12))
+def test_pixels_and_coverage_match_brute_force(spark, images):
+    # Arbitrary bytes, including lengths that leave a partial pixel at the end.
+    rows = [(f"file:/x/I{i}.png", c, bytearray(b)) for i, (c, b) in enumerate(images)]
+    df = spark.createDataFrame(rows, "origin string, nChannels int, data binary")
+    got = sorted((r.origin, r.position, r.pixel) for r in img.image_pixels(df).collect())
+    want = sorted((o, p, px) for o, c, b in rows for p, px in enumerate(brute_pixels(c, bytes(b))))
+    assert got == want
+    cov = {r.origin: (r.coloredPixelCount, r.totalPixelCount) for r in img.image_coverage(df).collect()}
+    for o, c, b in rows:
+        pixels = brute_pixels(c, bytes(b))
+        colored = sum(1 for px in pixels if c == 4 and int(px[6:8], 16) >= 128)
+        assert cov[o] == (colored, len(pixels))
