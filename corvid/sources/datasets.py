@@ -18,14 +18,14 @@ def load_game_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     return csv_declared(spark, path, schemas.GAME_SALES, sep="|", header=True)
 
 
-def load_retail_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+def load_retail_sales_csv(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Retail export: ``;``-separated CSV with a header, types inferred from the content."""
-    return csv_inferred(spark, path, sep=";")
+    return csv_inferred(spark, path, sep=";", sampling_ratio=sampling_ratio)
 
 
-def load_weather_csv(spark: SparkSession, path: str) -> DataFrame:
+def load_weather_csv(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Daily weather: ``;``-separated CSV with a header, types inferred; each country-day once."""
-    return distinct_days(csv_inferred(spark, path, sep=";"))
+    return distinct_days(csv_inferred(spark, path, sep=";", sampling_ratio=sampling_ratio))
 
 
 def load_image_metadata_jsonl(spark: SparkSession, path: str) -> DataFrame:

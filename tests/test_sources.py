@@ -57,6 +57,17 @@ def test_retail_csv_infers_types(spark):
     assert rows[1] == ("A-2", dt.date(2021, 1, 2), None, 1.0, -1, None)
 
 
+
+def test_retail_csv_infers_the_same_types_from_a_sample_of_uniform_lines(spark):
+    folder = _folder()
+    lines = [f"A-{i};2021-01-{i % 28 + 1:02d};Oslo;{i}.5;{i % 7}" for i in range(400)]
+    body = "orderId;orderDate;city;productPrice;productCount\n" + "\n".join(lines) + "\n"
+    _write(folder, "sales.csv", body.encode("utf-8"))
+    whole = datasets.load_retail_sales_csv(spark, folder)
+    sampled = datasets.load_retail_sales_csv(spark, folder, sampling_ratio=0.25)
+    assert sampled.dtypes == whole.dtypes
+    assert sorted(sampled.collect()) == sorted(whole.collect())
+
 def test_weather_csv_keeps_each_country_day_once(spark):
     folder = _folder()
     body = (
