@@ -190,14 +190,17 @@ def fit_calendar_case(dataset: DataFrame, case: CalendarCase, **forest) -> DataF
 
 
 def calendar_classifier_metrics(
-    dataset: DataFrame, cases: Sequence[CalendarCase] = SIX_CASES, parallel_fits: int = 4, **forest
+    dataset: DataFrame, cases: Sequence[CalendarCase] = SIX_CASES, parallel_fits: int | None = None, **forest
 ) -> DataFrame:
     """One metrics row per case; one distributed forest fit per case.
 
-    The fits are independent, so up to ``parallel_fits`` of them are submitted at
-    once from driver threads and their Spark jobs share the executors.
+    The fits are independent, so up to ``parallel_fits`` of them (default: all
+    cases) are submitted at once from driver threads and their Spark jobs share
+    the executors.  Each fit runs many small jobs, one per tree level, so running
+    them side by side keeps the executors busy between those jobs.
     """
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, len(cases)))) as pool:
+    workers = len(cases) if parallel_fits is None else parallel_fits
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(cases)))) as pool:
         frames = list(pool.map(lambda c: fit_calendar_case(dataset, c, **forest), cases))
     out = frames[0]
     for f in frames[1:]:

@@ -4,7 +4,16 @@ from corvid.streaming.retail import (
     best_days_updates,
     daily_sales_updates,
     read_sales_stream,
+    read_updates,
     run_until_caught_up,
+    run_updates_until_caught_up,
 )
 
-__all__ = ["best_days_updates", "daily_sales_updates", "read_sales_stream", "run_until_caught_up"]
+__all__ = [
+    "best_days_updates",
+    "daily_sales_updates",
+    "read_sales_stream",
+    "read_updates",
+    "run_until_caught_up",
+    "run_updates_until_caught_up",
+]

@@ -12,6 +12,12 @@ query writes into a new folder of its own under the sink folder, and each
 micro-batch of that run replaces the run's folder with the complete result;
 a batch re-run after a failure therefore writes the same rows again, and
 nothing written by an earlier run is ever removed.
+
+``run_updates_until_caught_up`` is the update-mode form: each micro-batch
+emits only the dates whose totals it changed, so the output per file stays
+proportional to that file rather than to all dates seen so far.  This is the
+mode to use when the key grows without bound.  Every batch writes its own
+``batchId=<n>`` folder, which a re-run of that batch replaces.
 """
 
 from __future__ import annotations
@@ -19,6 +25,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corvid import schemas
 from corvid.operators.sales import best_days, daily_sales
@@ -74,3 +81,35 @@ def run_until_caught_up(result: DataFrame, sink_folder: str, checkpoint: str, na
     query = writer.start()
     query.awaitTermination()
     return run_folder if batches else None
+
+
+def run_updates_until_caught_up(result: DataFrame, sink_folder: str, checkpoint: str, name: str | None = None) -> int:
+    """Processes every file present now in update output mode, then stops.
+
+    Each micro-batch writes the rows it changed to ``<sink_folder>/batchId=<id>``;
+    batch ids continue across restarts from the checkpoint.  Returns the number
+    of batches this run processed (0 when no new file arrived).
+    """
+    sink = sink_folder.rstrip("/")
+    batches: list[int] = []
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batchId={batch_id}")
+        batches.append(batch_id)
+
+    writer = (
+        result.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+    )
+    if name:
+        writer = writer.queryName(name)
+    writer.start().awaitTermination()
+    return len(batches)
+
+
+def read_updates(spark: SparkSession, sink_folder: str) -> DataFrame:
+    """All rows written by ``run_updates_until_caught_up`` with their ``batchId`` (long)."""
+    updates = spark.read.option("basePath", sink_folder).parquet(f"{sink_folder.rstrip('/')}/batchId=*")
+    return updates.withColumn("batchId", F.col("batchId").cast("long"))

@@ -1,4 +1,4 @@
-"""The retail stream on hand-made files: late rows, restarts, and equality with batch."""
+"""The retail stream on hand-made files: late rows, restarts, update mode, and equality with batch."""
 
 from __future__ import annotations
 
@@ -8,7 +8,14 @@ import time
 
 from corvid.operators.sales import best_days, daily_sales
 from corvid.schemas import RETAIL_SALES
-from corvid.streaming import best_days_updates, daily_sales_updates, read_sales_stream, run_until_caught_up
+from corvid.streaming import (
+    best_days_updates,
+    daily_sales_updates,
+    read_sales_stream,
+    read_updates,
+    run_until_caught_up,
+    run_updates_until_caught_up,
+)
 
 
 def _line(order, date, price, count):
@@ -64,3 +71,26 @@ def test_best_days_stream_equals_batch(spark):
     got = [tuple(r) for r in spark.read.parquet(latest).orderBy("totalPrice", ascending=False).collect()]
     want = [tuple(r) for r in best_days(daily_sales(_batch(spark, landing)), 2).collect()]
     assert got == want
+
+
+def test_update_mode_emits_the_changed_dates_of_each_file_with_running_totals(spark):
+    root = tempfile.mkdtemp(prefix="corvid-stream-")
+    landing, ckpt, sink = f"{root}/in", f"{root}/ckpt", f"{root}/out"
+    _arrive(landing, 0)
+    _arrive(landing, 1)
+    assert run_updates_until_caught_up(daily_sales_updates(read_sales_stream(spark, landing)), sink, ckpt) == 2
+    _arrive(landing, 2)
+    assert run_updates_until_caught_up(daily_sales_updates(read_sales_stream(spark, landing)), sink, ckpt) == 1
+    assert run_updates_until_caught_up(daily_sales_updates(read_sales_stream(spark, landing)), sink, ckpt) == 0
+    got = sorted(
+        (r.batchId, str(r.orderDate), r.totalPrice, r.totalCount)
+        for r in read_updates(spark, sink).select("batchId", "orderDate", "totalPrice", "totalCount").collect()
+    )
+    assert got == [
+        (0, "2021-01-01", 5.0, 2),
+        (0, "2021-01-02", 3.0, 3),
+        (1, "2021-01-02", 3.0, 4),   # the missing price adds nothing, the count still adds
+        (1, "2021-01-03", -4.0, -1),
+        (2, "2021-01-01", 15.0, 3),  # the late row updates an old date
+        (2, "2021-01-04", None, None),
+    ]
