@@ -31,19 +31,26 @@ from corvid import schemas
 from corvid.operators.sales import best_days, daily_sales
 
 
-def read_sales_stream(spark: SparkSession, folder: str, sep: str = ";", max_files_per_trigger: int = 1) -> DataFrame:
+def read_sales_stream(
+    spark: SparkSession, folder: str, sep: str = ";", max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Headerless order-line CSV files appearing in ``folder``, under the declared schema.
 
-    ``max_files_per_trigger=1`` makes every arriving file its own micro-batch.
+    By default each micro-batch takes every file that arrived since the last one.
+    ``max_files_per_trigger`` caps that number, oldest files first: 1 makes every
+    arriving file its own micro-batch, and a cap of a few hundred keeps the
+    batches of a large backlog to a bounded size (``availableNow`` runs split the
+    backlog into as many batches as needed).
     """
-    return (
+    reader = (
         spark.readStream.schema(schemas.RETAIL_SALES)
         .option("sep", sep)
         .option("header", False)
         .option("dateFormat", "yyyy-MM-dd")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .csv(folder)
     )
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(folder)
 
 
 def daily_sales_updates(stream: DataFrame) -> DataFrame:

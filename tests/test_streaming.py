@@ -39,6 +39,10 @@ def _arrive(folder: str, i: int) -> None:
     time.sleep(0.05)
 
 
+def _one_file_per_batch(spark, folder):
+    return read_sales_stream(spark, folder, max_files_per_trigger=1)
+
+
 def _batch(spark, folder):
     return spark.read.schema(RETAIL_SALES).option("sep", ";").csv(folder)
 
@@ -48,11 +52,11 @@ def test_running_totals_survive_restart_and_equal_batch(spark):
     landing, ckpt, sink = f"{root}/in", f"{root}/ckpt", f"{root}/out"
     _arrive(landing, 0)
     _arrive(landing, 1)
-    first = run_until_caught_up(daily_sales_updates(read_sales_stream(spark, landing)), sink, ckpt)
+    first = run_until_caught_up(daily_sales_updates(_one_file_per_batch(spark, landing)), sink, ckpt)
     _arrive(landing, 2)
-    second = run_until_caught_up(daily_sales_updates(read_sales_stream(spark, landing)), sink, ckpt)
+    second = run_until_caught_up(daily_sales_updates(_one_file_per_batch(spark, landing)), sink, ckpt)
     assert first and second and first != second
-    assert run_until_caught_up(daily_sales_updates(read_sales_stream(spark, landing)), sink, ckpt) is None
+    assert run_until_caught_up(daily_sales_updates(_one_file_per_batch(spark, landing)), sink, ckpt) is None
     got = sorted(tuple(r) for r in spark.read.parquet(second).select("orderDate", "totalPrice", "totalCount").collect())
     want = sorted(tuple(r) for r in daily_sales(_batch(spark, landing)).collect())
     assert got == want
@@ -67,7 +71,7 @@ def test_best_days_stream_equals_batch(spark):
     latest = None
     for i in range(len(FILES)):
         _arrive(landing, i)
-        latest = run_until_caught_up(best_days_updates(read_sales_stream(spark, landing), 2), sink, ckpt) or latest
+        latest = run_until_caught_up(best_days_updates(_one_file_per_batch(spark, landing), 2), sink, ckpt) or latest
     got = [tuple(r) for r in spark.read.parquet(latest).orderBy("totalPrice", ascending=False).collect()]
     want = [tuple(r) for r in best_days(daily_sales(_batch(spark, landing)), 2).collect()]
     assert got == want
@@ -78,10 +82,10 @@ def test_update_mode_emits_the_changed_dates_of_each_file_with_running_totals(sp
     landing, ckpt, sink = f"{root}/in", f"{root}/ckpt", f"{root}/out"
     _arrive(landing, 0)
     _arrive(landing, 1)
-    assert run_updates_until_caught_up(daily_sales_updates(read_sales_stream(spark, landing)), sink, ckpt) == 2
+    assert run_updates_until_caught_up(daily_sales_updates(_one_file_per_batch(spark, landing)), sink, ckpt) == 2
     _arrive(landing, 2)
-    assert run_updates_until_caught_up(daily_sales_updates(read_sales_stream(spark, landing)), sink, ckpt) == 1
-    assert run_updates_until_caught_up(daily_sales_updates(read_sales_stream(spark, landing)), sink, ckpt) == 0
+    assert run_updates_until_caught_up(daily_sales_updates(_one_file_per_batch(spark, landing)), sink, ckpt) == 1
+    assert run_updates_until_caught_up(daily_sales_updates(_one_file_per_batch(spark, landing)), sink, ckpt) == 0
     got = sorted(
         (r.batchId, str(r.orderDate), r.totalPrice, r.totalCount)
         for r in read_updates(spark, sink).select("batchId", "orderDate", "totalPrice", "totalCount").collect()
@@ -94,3 +98,13 @@ def test_update_mode_emits_the_changed_dates_of_each_file_with_running_totals(sp
         (2, "2021-01-01", 15.0, 3),  # the late row updates an old date
         (2, "2021-01-04", None, None),
     ]
+
+
+def test_by_default_a_backlog_of_files_is_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="corvid-stream-")
+    landing, ckpt, sink = f"{root}/in", f"{root}/ckpt", f"{root}/out"
+    for i in range(len(FILES)):
+        _arrive(landing, i)
+    assert run_updates_until_caught_up(daily_sales_updates(read_sales_stream(spark, landing)), sink, ckpt) == 1
+    got = sorted(tuple(r) for r in read_updates(spark, sink).select("orderDate", "totalPrice", "totalCount").collect())
+    assert got == sorted(tuple(r) for r in daily_sales(_batch(spark, landing)).collect())
