@@ -16,16 +16,24 @@ from corvid.functions.timeutil import epoch_millis_to_ntz, local_wall_time, trun
 
 
 def hourly_energy(readings: DataFrame, zone: str = "+03:00") -> DataFrame:
-    """Per local hour: mean temperature, produced and consumed energy in kWh, mean price."""
-    hour = truncate_to_hour(local_wall_time(epoch_millis_to_ntz("Time"), zone))
-    return readings.groupBy(hour.alias("Time")).agg(
+    """Per local hour: mean temperature, produced and consumed energy in kWh, mean price.
+
+    Hours are grouped with their offset from UTC as well as their wall time.  In a
+    region zone, the hour repeated when clocks go back therefore stays two hours
+    (two rows with the same ``Time``) instead of merging; with a fixed offset the
+    extra key is a constant.
+    """
+    utc = epoch_millis_to_ntz("Time")
+    local = local_wall_time(utc, zone)
+    offset = F.timestamp_diff("SECOND", utc, local)
+    return readings.groupBy(truncate_to_hour(local).alias("Time"), offset.alias("__offset")).agg(
         F.avg("Temperature").alias("AvgTemperature"),
         (F.avg("SolarPower") / 1000).alias("ProducedEnergy"),
         ((F.avg("WaterCooling01Power") + F.avg("WaterCooling02Power") + F.avg("VentilationPower")) / 1000).alias(
             "ConsumedEnergy"
         ),
         F.avg("ElectricityPrice").alias("Price"),
-    )
+    ).drop("__offset")
 
 
 def daily_energy_cost(hourly: DataFrame) -> DataFrame:

@@ -43,6 +43,18 @@ def test_region_zone_keeps_local_wall_time(spark):
     assert hours == ["2024-03-31 02:00:00", "2024-03-31 04:00:00"]
 
 
+def test_region_zone_keeps_the_repeated_autumn_hour_as_two_hours(spark):
+    # 2023-10-29 00:30 UTC is 03:30 EEST; 01:30 UTC is 03:30 EET again (clocks go back at 04:00).
+    rows = [(1698539400000, 10.0), (1698543000000, 20.0), (1698546600000, 30.0)]
+    df = spark.createDataFrame(rows, "Time long, Temperature double")
+    for c in ["SolarPower", "WaterCooling01Power", "WaterCooling02Power", "VentilationPower", "ElectricityPrice"]:
+        df = df.withColumn(c, df.Temperature * 0 + 1.0)
+    hours = sorted((str(r.Time), r.AvgTemperature) for r in en.hourly_energy(df, "Europe/Helsinki").collect())
+    assert hours == [("2023-10-29 03:00:00", 10.0), ("2023-10-29 03:00:00", 20.0), ("2023-10-29 04:00:00", 30.0)]
+    fixed = sorted((str(r.Time), r.AvgTemperature) for r in en.hourly_energy(df, "+03:00").collect())
+    assert fixed == [("2023-10-29 03:00:00", 10.0), ("2023-10-29 04:00:00", 20.0), ("2023-10-29 05:00:00", 30.0)]
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_same_results_on_any_partitioning(spark, sf001, partitions):
     events = read_table(spark, sf001, "match_events").repartition(partitions)
