@@ -88,3 +88,33 @@ def test_pixels_and_coverage_match_brute_force(spark, images):
         pixels = brute_pixels(c, bytes(b))
         colored = sum(1 for px in pixels if c == 4 and int(px[6:8], 16) >= 128)
         assert cov[o] == (colored, len(pixels))
+    named = sorted((r.origin, r.position, r.color) for r in img.pixel_color_names(df).collect())
+    assert named == sorted((o, p, brute_color(px)) for o, p, px in want)
+
+
+#: Colour of each red/green/blue level triple: L is 0-84, M 85-169, H 170-255.
+CELL_NAMES = {
+    "LLL": "Black", "LLM": "Blue", "LLH": "Blue", "LML": "Green", "LMM": "Green", "LMH": "Blue",
+    "LHL": "Green", "LHM": "Green", "LHH": "Blue", "MLL": "Red", "MLM": "Purple", "MLH": "Purple",
+    "MML": "Green", "MMM": "Gray", "MMH": "Purple", "MHL": "Green", "MHM": "Green", "MHH": "Blue",
+    "HLL": "Red", "HLM": "Pink", "HLH": "Purple", "HML": "Orange", "HMM": "Orange", "HMH": "Pink",
+    "HHL": "Yellow", "HHM": "Yellow", "HHH": "White",
+}
+
+
+def brute_color(pixel_hex: str) -> str:
+    if len(pixel_hex) != 8 or int(pixel_hex[6:8], 16) < 128:
+        return "None"
+    blue, green, red = (int(pixel_hex[k:k + 2], 16) for k in (0, 2, 4))
+    level = "".join("L" if v <= 84 else "M" if v <= 169 else "H" for v in (red, green, blue))
+    return CELL_NAMES[level]
+
+
+def test_every_level_cell_gets_its_colour(spark):
+    levels = {"L": (0, 84), "M": (85, 169), "H": (170, 255)}
+    data = b"".join(
+        bytes([levels[cell[2]][k], levels[cell[1]][k], levels[cell[0]][k], 255]) for cell in CELL_NAMES for k in (0, 1)
+    )
+    df = spark.createDataFrame([("file:/x/CELLS.png", 4, bytearray(data))], "origin string, nChannels int, data binary")
+    got = [r.color for r in img.pixel_color_names(df).orderBy("position").collect()]
+    assert got == [name for name in CELL_NAMES.values() for _ in (0, 1)]
