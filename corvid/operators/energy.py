@@ -9,24 +9,31 @@ every row).  Hours are local wall time in a given zone and returned as
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corvid.functions.timeutil import epoch_millis_to_ntz, local_wall_time, truncate_to_hour
 
+#: A zone written as a fixed offset from UTC: ``+03:00``, ``-0530``, ``UTC``, ``Z``.
+_FIXED_OFFSET = re.compile(r"[+-]\d{2}:?\d{2}|UTC|GMT|Z")
+
 
 def hourly_energy(readings: DataFrame, zone: str = "+03:00") -> DataFrame:
     """Per local hour: mean temperature, produced and consumed energy in kWh, mean price.
 
-    Hours are grouped with their offset from UTC as well as their wall time.  In a
-    region zone, the hour repeated when clocks go back therefore stays two hours
-    (two rows with the same ``Time``) instead of merging; with a fixed offset the
-    extra key is a constant.
+    In a region zone, hours are grouped with their offset from UTC as well as
+    their wall time, so the hour repeated when clocks go back stays two hours (two
+    rows with the same ``Time``) instead of merging.  A fixed offset such as
+    ``+03:00`` never repeats an hour and needs no such key.
     """
     utc = epoch_millis_to_ntz("Time")
     local = local_wall_time(utc, zone)
-    offset = F.timestamp_diff("SECOND", utc, local)
-    return readings.groupBy(truncate_to_hour(local).alias("Time"), offset.alias("__offset")).agg(
+    keys = [truncate_to_hour(local).alias("Time")]
+    if not _FIXED_OFFSET.fullmatch(zone):
+        keys.append(F.timestamp_diff("SECOND", utc, local).alias("__offset"))
+    return readings.groupBy(*keys).agg(
         F.avg("Temperature").alias("AvgTemperature"),
         (F.avg("SolarPower") / 1000).alias("ProducedEnergy"),
         ((F.avg("WaterCooling01Power") + F.avg("WaterCooling02Power") + F.avg("VentilationPower")) / 1000).alias(
