@@ -90,6 +90,14 @@ def test_pixels_and_coverage_match_brute_force(spark, images):
         assert cov[o] == (colored, len(pixels))
     named = sorted((r.origin, r.position, r.color) for r in img.pixel_color_names(df).collect())
     assert named == sorted((o, p, brute_color(px)) for o, p, px in want)
+    # Colour counts of an image add up to its coloured pixels, and with 'None' to all its pixels.
+    sums: dict[str, list[int]] = {}
+    for r in img.color_histogram(df).collect():
+        colored_and_all = sums.setdefault(r.origin, [0, 0])
+        colored_and_all[0] += 0 if r.color == "None" else r.pixelCount
+        colored_and_all[1] += r.pixelCount
+    for origin, (colored, total) in cov.items():
+        assert sums.get(origin, [0, 0]) == [colored, total]
 
 
 #: Colour of each red/green/blue level triple: L is 0-84, M 85-169, H 170-255.
