@@ -16,8 +16,10 @@ nothing written by an earlier run is ever removed.
 ``run_updates_until_caught_up`` is the update-mode form: each micro-batch
 emits only the dates whose totals it changed, so the output per file stays
 proportional to that file rather than to all dates seen so far.  This is the
-mode to use when the key grows without bound.  Every batch writes its own
-``batchId=<n>`` folder, which a re-run of that batch replaces.
+mode to use when the key grows without bound.  Every run writes its batches
+under a new ``run=<id>`` folder, one ``batchId=<n>`` folder per batch.  A batch
+that a restart replays (its output was written but the commit was not yet
+recorded) comes out the same in the new run; ``read_updates`` keeps one copy.
 """
 
 from __future__ import annotations
@@ -93,15 +95,16 @@ def run_until_caught_up(result: DataFrame, sink_folder: str, checkpoint: str, na
 def run_updates_until_caught_up(result: DataFrame, sink_folder: str, checkpoint: str, name: str | None = None) -> int:
     """Processes every file present now in update output mode, then stops.
 
-    Each micro-batch writes the rows it changed to ``<sink_folder>/batchId=<id>``;
-    batch ids continue across restarts from the checkpoint.  Returns the number
-    of batches this run processed (0 when no new file arrived).
+    Each micro-batch writes the rows it changed to
+    ``<sink_folder>/run=<this run>/batchId=<id>``; batch ids continue across
+    restarts from the checkpoint, and nothing an earlier run wrote is replaced.
+    Returns the number of batches this run processed (0 when no file arrived).
     """
-    sink = sink_folder.rstrip("/")
+    run_folder = f"{sink_folder.rstrip('/')}/run=r{uuid.uuid4().hex[:12]}"
     batches: list[int] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batchId={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{run_folder}/batchId={batch_id}")
         batches.append(batch_id)
 
     writer = (
@@ -117,6 +120,17 @@ def run_updates_until_caught_up(result: DataFrame, sink_folder: str, checkpoint:
 
 
 def read_updates(spark: SparkSession, sink_folder: str) -> DataFrame:
-    """All rows written by ``run_updates_until_caught_up`` with their ``batchId`` (long)."""
-    updates = spark.read.option("basePath", sink_folder).parquet(f"{sink_folder.rstrip('/')}/batchId=*")
-    return updates.withColumn("batchId", F.col("batchId").cast("long"))
+    """Every batch's rows written by ``run_updates_until_caught_up``, with ``batchId`` (long).
+
+    A batch found under more than one run was replayed after a restart and holds
+    the same rows in each; only the copy of the first run by name is kept.  The
+    choice joins on one row per batch, so it stays small however many rows the
+    batches hold.  Needs at least one written batch.
+    """
+    updates = spark.read.parquet(sink_folder)
+    kept = updates.groupBy("batchId").agg(F.min("run").alias("run"))
+    return (
+        updates.join(kept, ["batchId", "run"], "left_semi")
+        .drop("run")
+        .withColumn("batchId", F.col("batchId").cast("long"))
+    )

@@ -108,3 +108,15 @@ def test_by_default_a_backlog_of_files_is_one_batch(spark):
     assert run_updates_until_caught_up(daily_sales_updates(read_sales_stream(spark, landing)), sink, ckpt) == 1
     got = sorted(tuple(r) for r in read_updates(spark, sink).select("orderDate", "totalPrice", "totalCount").collect())
     assert got == sorted(tuple(r) for r in daily_sales(_batch(spark, landing)).collect())
+
+
+def test_a_batch_replayed_by_a_later_run_is_read_once(spark):
+    root = tempfile.mkdtemp(prefix="corvid-stream-")
+    landing, sink = f"{root}/in", f"{root}/out"
+    for i in range(2):
+        _arrive(landing, i)
+    # Two runs from separate checkpoints write the same batches, as a replay after a crash would.
+    for ckpt in (f"{root}/ckpt-a", f"{root}/ckpt-b"):
+        assert run_updates_until_caught_up(daily_sales_updates(_one_file_per_batch(spark, landing)), sink, ckpt) == 2
+    got = sorted((r.batchId, str(r.orderDate)) for r in read_updates(spark, sink).collect())
+    assert got == [(0, "2021-01-01"), (0, "2021-01-02"), (1, "2021-01-02"), (1, "2021-01-03")]
