@@ -115,20 +115,30 @@ def calendar_dataset(
 
     One scan: every row is expanded into its cases with ``inline`` and rows with a
     missing feature for a case are dropped; other missing values do not matter.
+    Completeness is tested on the case's own columns before the expansion, a
+    plain conjunction that stays in generated code.
     """
     local = local_wall_time(epoch_seconds_to_ntz("time"), zone)
+
+    def complete(c: CalendarCase) -> Column:
+        test = F.lit(True)
+        for f in c.features:
+            test = test & F.col(f).isNotNull()
+        return test
+
     per_case = F.array(
         *[
             F.struct(
                 F.lit(c.name).alias("case"),
                 F.array(*[F.col(f).cast("double") for f in c.features]).alias("features"),
                 _calendar_field(c.target, local).alias("label"),
+                complete(c).alias("complete"),
             )
             for c in cases
         ]
     )
     expanded = measurements.select("time", F.inline(per_case))
-    return expanded.filter(F.forall("features", lambda x: x.isNotNull())).select("case", "time", "features", "label")
+    return expanded.filter(F.col("complete")).select("case", "time", "features", "label")
 
 
 def day_holdout(df: DataFrame, every: int = 5) -> Column:
