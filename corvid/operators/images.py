@@ -107,7 +107,7 @@ def color_signature_count(ranked: DataFrame, signature: Sequence[str]) -> DataFr
     Each annotation's list holds at most ten colours, so gathering it is bounded.
     """
     lists = ranked.groupBy("annotation").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("rank", "color"))), lambda s: s["color"]).alias("colors")
+        F.sort_array(F.collect_list(F.struct("rank", "color"))).getField("color").alias("colors")
     )
     n = len(signature)
     wanted = F.array(*[F.lit(c) for c in signature])
