@@ -231,15 +231,17 @@ def match_lengths(events: DataFrame, season: str) -> DataFrame:
     )
 
 
+#: Substitution slots per team sheet (``substitution1`` to ``substitution3``).
+SUBSTITUTION_SLOTS = 3
+
+
 def _team_sheets(matches: DataFrame, lengths: DataFrame) -> DataFrame:
     """One row per (match, team) with its line-up, its substitutions and the match length."""
     def sheet(side: str) -> Column:
         return F.struct(
             F.col(f"{side}.team").alias("team"),
             F.col(f"{side}.lineup").alias("lineup"),
-            F.array(
-                F.col(f"{side}.substitution1"), F.col(f"{side}.substitution2"), F.col(f"{side}.substitution3")
-            ).alias("subs"),
+            F.array(*[F.col(f"{side}.substitution{k}") for k in range(1, SUBSTITUTION_SLOTS + 1)]).alias("subs"),
         )
 
     played = matches.join(lengths, "matchId", "inner")
@@ -247,12 +249,19 @@ def _team_sheets(matches: DataFrame, lengths: DataFrame) -> DataFrame:
 
 
 def _earliest_exit(subs: Column, player: Column, not_before: Column | None = None) -> Column:
-    """Minute of the earliest substitution in ``subs`` that takes ``player`` off."""
-    def takes_off(s: Column) -> Column:
-        cond = s.isNotNull() & (s["playerOut"] == player)
-        return cond & (s["minute"] >= not_before) if not_before is not None else cond
+    """Minute of the earliest substitution in ``subs`` that takes ``player`` off.
 
-    return F.array_min(F.transform(F.filter(subs, takes_off), lambda s: s["minute"]))
+    A sheet has three substitution slots, so this is a ``least`` over them (NULL
+    slots and non-matching changes give NULL, which ``least`` skips).
+    """
+    minutes = []
+    for slot in range(SUBSTITUTION_SLOTS):
+        s = F.get(subs, slot)
+        cond = s.isNotNull() & (s["playerOut"] == player)
+        if not_before is not None:
+            cond = cond & (s["minute"] >= not_before)
+        minutes.append(F.when(cond, s["minute"]))
+    return F.least(*minutes)
 
 
 def _stint(player: Column, start: Column, end: Column, taken_off: Column, starter: bool) -> Column:
