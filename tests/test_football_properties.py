@@ -1,5 +1,5 @@
-"""Stints and plus-minus in both boundary modes against a brute-force Python version,
-on random team sheets and goals."""
+"""Goal crediting, match results, stints and plus-minus (both boundary modes) against
+brute-force Python versions, on random events, team sheets and goals."""
 
 from __future__ import annotations
 
@@ -136,3 +136,50 @@ def test_stints_and_plus_minus_match_brute_force(spark, matches):
         assert got == want, strict
         totals = {r.playerId: r.plusMinus for r in fb.plus_minus(timeline, stints, strict=strict).collect()}
         assert totals == brute_plus_minus(matches, strict), strict
+
+
+EVENTS_DDL = (
+    "eventId long, competition string, season string, matchId long, homeTeam string, awayTeam string, "
+    "event string, eventTeam string, eventPlayerId long, eventPeriod string, eventTime double, tags array<string>"
+)
+TAG_SETS = [["Goal"], ["Own goal"], ["Accurate"], ["Goal", "Accurate"], [], None, ["Not accurate"]]
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(1, 3),                                        # match
+            st.sampled_from(["Shot", "Save attempt", "Pass", "Free Kick", None]),
+            st.booleans(),                                            # made by the home team
+            st.sampled_from(range(len(TAG_SETS))),
+            st.integers(1, 3),                                        # copies of the row
+        ),
+        max_size=30,
+    )
+)
+def test_goals_and_results_match_brute_force(spark, events):
+    rows = []
+    for i, (mid, event, by_home, tags, copies) in enumerate(events):
+        home, away = f"H{mid}", f"A{mid}"
+        row = (i, "Cup", SEASON, mid, home, away, event, home if by_home else away, None, "1H", float(i), TAG_SETS[tags])
+        rows += [row] * copies
+    df = spark.createDataFrame(rows, EVENTS_DDL).repartition(3)
+
+    want_goals = {}
+    for i, (mid, event, by_home, tags, _) in enumerate(events):
+        t = TAG_SETS[tags] or []
+        if event is None or event == "Save attempt" or not ({"Goal", "Own goal"} & set(t)):
+            continue
+        team, other = (f"H{mid}", f"A{mid}") if by_home else (f"A{mid}", f"H{mid}")
+        want_goals[i] = (mid, other if "Own goal" in t else team)
+    got_goals = {r.eventId: (r.matchId, r.scoringTeam) for r in fb.goal_events(df).collect()}
+    assert got_goals == want_goals
+
+    want_results = {}
+    for mid, *_ in events:
+        want_results[mid] = [0, 0]
+    for mid, scorer in want_goals.values():
+        want_results[mid][0 if scorer.startswith("H") else 1] += 1
+    got_results = {r.matchId: [r.homeTeamGoals, r.awayTeamGoals] for r in fb.match_results(df).collect()}
+    assert got_results == want_results
