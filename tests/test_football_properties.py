@@ -183,3 +183,41 @@ def test_goals_and_results_match_brute_force(spark, events):
         want_results[mid][0 if scorer.startswith("H") else 1] += 1
     got_results = {r.matchId: [r.homeTeamGoals, r.awayTeamGoals] for r in fb.match_results(df).collect()}
     assert got_results == want_results
+
+
+RESULTS_DDL = (
+    "matchId long, competition string, season string, homeTeam string, awayTeam string, "
+    "homeTeamGoals long, awayTeamGoals long"
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["T1", "T2", "T3", "T4"]), st.sampled_from(["T1", "T2", "T3", "T4"]),
+                  st.integers(0, 3), st.integers(0, 3), st.sampled_from(["L1", "L2"])),
+        min_size=1,
+        max_size=25,
+    ).map(lambda ms: [m for m in ms if m[0] != m[1]]).filter(bool)
+)
+def test_league_table_matches_brute_force(spark, matches):
+    rows = [(i, comp, SEASON, home, away, hg, ag) for i, (home, away, hg, ag, comp) in enumerate(matches)]
+    results = spark.createDataFrame(rows, RESULTS_DDL)
+    table = fb.league_table(fb.team_season_stats(fb.team_match_stats(results)))
+    got = sorted((r.competition, r.Pos, r.Team, r.Pld, r.W, r.D, r.L, r.GF, r.GA, r.GD, r.Pts) for r in table.collect())
+
+    totals = {}
+    for home, away, hg, ag, comp in matches:
+        for team, gf, ga in ((home, hg, ag), (away, ag, hg)):
+            t = totals.setdefault((comp, team), [0, 0, 0, 0, 0, 0])
+            t[0] += 1
+            t[1 if gf > ga else 2 if gf == ga else 3] += 1
+            t[4] += gf
+            t[5] += ga
+    want = []
+    for comp in sorted({c for c, _ in totals}):
+        teams = [(team, *v) for (c, team), v in totals.items() if c == comp]
+        order = sorted(teams, key=lambda t: (-(3 * t[2] + t[3]), -(t[5] - t[6]), -t[5], t[0]))
+        for pos, (team, pld, w, d, lost, gf, ga) in enumerate(order, start=1):
+            want.append((comp, pos, team, pld, w, d, lost, gf, ga, f"{gf - ga:+d}", 3 * w + d))
+    assert got == sorted(want)
