@@ -191,7 +191,7 @@ RESULTS_DDL = (
 )
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=40, deadline=None)
 @given(
     st.lists(
         st.tuples(st.sampled_from(["T1", "T2", "T3", "T4"]), st.sampled_from(["T1", "T2", "T3", "T4"]),
