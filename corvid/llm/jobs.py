@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.llm.passage_dedup import remove_repeated_passages
+from corvid.llm.suffix_dedup import remove_repeated_strings
 from corvid.sources.readers import read_table
 
 
@@ -17,3 +18,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, those in passages of 35 or more words found elsewhere, and the rest's digest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", _digest("text").alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its bytes, those in strings of 200 or more bytes found elsewhere, and the rest's digest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = remove_repeated_strings(docs)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", _digest("text").alias("kept_sha256"))

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from corvid.llm.repeats import (
-    anchored_runs, blocks, by_row, context_fingerprints, covered, repeated_spans, signed, split_buckets,
+    NO_RANGES, NO_SPANS, RANGES, SPANS, anchored_runs, blocks, by_row, context_fingerprints, covered, judged_ranges,
+    record_batch, repeated_spans, shared_ranges, staged,
 )
 from corvid.llm.rolling import Spans, word_bounds, word_fingerprints
 
@@ -67,40 +68,32 @@ def remove_repeated_passages(
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2]
+            out = [NO_RANGES]
             for row, text in zip(batch.column("row").to_pylist(), batch.column("text")):
                 for offset, part in blocks(_words(text.as_py() or b""), min_words):
                     spans = Spans(part)
                     first, last, anchor, gram = anchored_runs(spans, min_words, anchor_words)
-                    out.append((
-                        np.full(len(first), row), first + offset, last + offset, gram,
-                        context_fingerprints(spans, first, last, anchor, min_words),
-                    ))
-            row, first, last, bucket, extent = map(np.concatenate, zip(*out))
-            yield pa.record_batch([
-                pa.array(row), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), signed(bucket), signed(extent),
-            ], ["row", "first", "last", "bucket", "extent"])
+                    extent = context_fingerprints(spans, first, last, anchor, min_words)
+                    out.append((np.full(len(first), row), first + offset, last + offset, gram, extent))
+            yield record_batch(out, "row first last bucket extent")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
-            for row, text, ranges in zip(batch.column("_row").to_pylist(), batch.column(text_column), batch.column("ranges").to_pylist()):
-                unsure = [(r["first"], r["last"], r["partner"]) for r in ranges if r["partner"] or not r["repeated"]]
-                if unsure:
-                    spans = Spans(_words(text.as_py().encode()))
-                    first = np.concatenate([np.arange(a, b + 1) for a, b, _ in unsure])
-                    partner = np.repeat([p for *_, p in unsure], [b - a + 1 for a, b, _ in unsure])
-                    out.append((spans.of(first, first + min_words), np.full(len(first), row), first, partner))
-            span, row, first, partner = map(np.concatenate, zip(*out))
-            yield pa.record_batch([signed(span), pa.array(row), pa.array(first.astype(np.int32)), pa.array(partner)],
-                                  ["span", "row", "first", "partner"])
+            out = [NO_SPANS]
+            for row, text, ranges in zip(*(batch.column(c) for c in ("_row", text_column, "ranges"))):
+                spans = Spans(_words(text.as_py().encode()))
+                for r in ranges.as_py():
+                    first = np.arange(r["first"], r["last"] + 1)
+                    span = spans.of(first, first + min_words)
+                    out.append((span, np.full(len(first), row.as_py()), first, np.full(len(first), r["unsure"])))
+            yield record_batch(out, "span row first unsure")
 
     result = StructType([*keyed.drop("_row").schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = [
-                _without((text.as_py() or "").encode(), min_words, [(r["first"], r["last"]) for r in (ranges or ()) if r["repeated"]])
+                _without((text.as_py() or "").encode(), min_words, [(r["first"], r["last"]) for r in ranges or ()])
                 for text, ranges in zip(batch.column(text_column), batch.column("ranges").to_pylist())
             ]
             columns = {f.name: batch.column(f.name) for f in result[:-2]}
@@ -108,13 +101,7 @@ def remove_repeated_passages(
             columns |= {"n_words": pa.array([n for _, n, _ in done], pa.int64()), "n_removed": pa.array([n for *_, n in done], pa.int64())}
             yield pa.record_batch(columns)
 
-    runs = split_buckets(texts.mapInArrow(seeds, "row long, first int, last int, bucket long, extent long"))
-    unsure = by_row(runs.where("partner or not repeated"), "repeated", "partner").withColumnRenamed("row", "_row")
-    single = repeated_spans(
-        keyed.join(unsure, "_row").mapInArrow(windows, "span long, row long, first int, partner boolean")
-    )
-    found = by_row(
-        runs.where("repeated").select("row", "first", "last", "repeated").unionByName(single.withColumn("repeated", F.lit(True))),
-        "repeated",
-    ).withColumnRenamed("row", "_row")
-    return keyed.join(found, "_row", "left").mapInArrow(remove, result)
+    runs = judged_ranges(staged(shared_ranges(texts.mapInArrow(seeds, RANGES)), "shared-anchors"))
+    extended = keyed.join(by_row(runs.where("unsure or partner"), "unsure"), "_row").mapInArrow(windows, SPANS)
+    found = runs.where("repeated").select("row", "first", "last").unionByName(repeated_spans(extended))
+    return keyed.join(by_row(found), "_row", "left").mapInArrow(remove, result)

@@ -22,6 +22,12 @@ from corvid.session import scratch_dir
 
 BLOCK = 1 << 20
 
+#: Ranges of span starts and single spans, as Spark schemas and as columns without rows.
+RANGES = "row long, first long, last long, bucket long, extent long"
+SPANS = "span long, row long, first long, unsure boolean"
+NO_RANGES = (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+NO_SPANS = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back, which cuts its lineage."""
@@ -57,59 +63,60 @@ def anchored_runs(spans: Spans, length: int, gram: int) -> tuple[np.ndarray, ...
     return first, last, anchor[first], grams[anchor[first]]
 
 
-def signed(values: np.ndarray) -> pa.Array:
-    """Fingerprints as the signed 64-bit integers that Spark stores."""
-    return pa.array(values.view(np.int64))
-
-
 def context_fingerprints(spans: Spans, first, last, anchor, length: int) -> np.ndarray:
     """Fingerprint of all text that a run's spans cover, with the anchor's place in it."""
     return mix(spans.of(first, last + length) + (anchor - first).astype(np.uint64))
 
 
-def split_buckets(ranges: DataFrame) -> DataFrame:
-    """Mark ranges of span starts by what else lies in their bucket; ranges alone in a bucket are left out.
+def shared_ranges(ranges: DataFrame) -> DataFrame:
+    """The ranges of span starts that do not lie alone in their ``bucket``.
 
-    ``bucket`` names text that all spans of the range contain, ``extent`` the text
-    that they cover together.  ``repeated`` is true where the whole extent occurs
-    again, so that every span of the range does.  The others (``repeated`` false)
-    share only their bucket with ranges of another extent and need a closer look;
-    one range of each repeated extent stays in that look (``partner`` true), as the
-    others may hold some of its spans.
+    The counts are rebalanced before the join, so that both of its sides are
+    shuffled for it and a passage with very many copies can be split.
     """
-    buckets = (
-        ranges.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.min("extent").alias("low"), F.max("extent").alias("high"))
-        .where("n > 1")
-        .select("bucket", (F.col("low") != F.col("high")).alias("mixed"))
-    )
-    shared = staged(ranges.join(buckets, "bucket"), "shared-buckets")
-    mixed = shared.where("mixed")
-    extents = mixed.groupBy("bucket", "extent").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row", "first")).alias("one")
+    buckets = ranges.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("extent").alias("low"), F.max("extent").alias("high")
     )
-    judged = mixed.join(extents, ["bucket", "extent"]).select(
+    several = buckets.where("n > 1").select("bucket", (F.col("low") != F.col("high")).alias("mixed")).hint("rebalance")
+    return ranges.join(several, "bucket")
+
+
+def judged_ranges(shared: DataFrame) -> DataFrame:
+    """Tell ranges that repeat as a whole from those that share only their bucket.
+
+    ``bucket`` names text that all spans of a range contain, ``extent`` the text
+    that they cover together.  Where the extent occurs again (``repeated``), so does
+    every span of the range.  The other ranges are ``unsure``: some of their spans
+    may occur in ranges of another extent.  One range of each repeated extent in
+    such a mixed bucket is their ``partner`` in the closer look.
+    """
+    extents = shared.groupBy("bucket", "extent").agg(
+        F.count("*").alias("copies"), F.min(F.struct("row", "first", "last")).alias("one")
+    ).hint("rebalance")
+    return shared.join(extents, ["bucket", "extent"]).select(
         "row", "first", "last",
         (F.col("copies") > 1).alias("repeated"),
-        ((F.col("copies") > 1) & (F.col("one.row") == F.col("row")) & (F.col("one.first") == F.col("first"))).alias("partner"),
-    )
-    return judged.unionByName(
-        shared.where("not mixed").select("row", "first", "last", F.lit(True).alias("repeated"), F.lit(False).alias("partner"))
+        (F.col("copies") == 1).alias("unsure"),
+        (F.col("mixed") & (F.col("copies") > 1) & (F.col("one") == F.struct("row", "first", "last"))).alias("partner"),
     )
 
 
 def repeated_spans(spans: DataFrame) -> DataFrame:
-    """Of single spans (``span`` fingerprint, ``row``, ``first``, ``partner``), the asked ones that occur again.
-
-    A partner stands for at least two equal places and is not asked about itself.
-    """
-    counts = spans.groupBy("span").agg(F.sum(F.when(F.col("partner"), 2).otherwise(1)).alias("n")).where("n > 1")
-    return spans.where("not partner").join(counts.select("span"), "span").select("row", "first", F.col("first").alias("last"))
+    """Of single spans (fingerprint ``span``, ``row``, ``first``, ``unsure``), the unsure ones that occur again."""
+    counts = spans.groupBy("span").agg(F.count("*").alias("n")).where("n > 1").select("span").hint("rebalance")
+    return spans.where("unsure").join(counts, "span").select("row", "first", F.col("first").alias("last"))
 
 
 def by_row(ranges: DataFrame, *columns: str) -> DataFrame:
-    """All ranges of one text as one list, whose size that text bounds."""
-    return ranges.groupBy("row").agg(F.collect_list(F.struct("first", "last", *columns)).alias("ranges"))
+    """All ranges of one text (key ``_row``) as one list, whose size that text bounds."""
+    listed = F.collect_list(F.struct("first", "last", *columns)).alias("ranges")
+    return ranges.groupBy(F.col("row").alias("_row")).agg(listed)
+
+
+def record_batch(columns: list[tuple], names: str) -> pa.RecordBatch:
+    """One batch from the columns of many texts; 64-bit fingerprints become the signed integers of Spark."""
+    joined = [np.concatenate(c) for c in zip(*columns)]
+    return pa.record_batch([pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in joined], names.split())
 
 
 def covered(n: int, ranges: list[tuple[int, int]], length: int) -> np.ndarray:
