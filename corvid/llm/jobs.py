@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corvid.llm.decontamination import remove_benchmark_passages
 from corvid.llm.passage_dedup import remove_repeated_passages
+from corvid.llm.simhash import near_duplicate_groups
 from corvid.llm.suffix_dedup import remove_repeated_strings
 from corvid.sources.readers import read_table
 
@@ -25,3 +27,19 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = remove_repeated_strings(docs)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", _digest("text").alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its SimHash in hexadecimal and the smallest document id among its near duplicates."""
+    found = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, distance=4)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, those in passages of ten words of a benchmark, and the benchmark items found."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = remove_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"), window_words=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+    )
