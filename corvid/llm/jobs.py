@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corvid.llm.bpe import decode_ids, encode_texts
 from corvid.llm.decontamination import remove_benchmark_passages
+from corvid.llm.html_text import extract_text
+from corvid.llm.labelled import fold, labelled_texts
 from corvid.llm.passage_dedup import remove_repeated_passages
+from corvid.llm.quality import fit_quality, score_quality
 from corvid.llm.simhash import near_duplicate_groups
 from corvid.llm.suffix_dedup import remove_repeated_strings
+from corvid.llm.toxicity import fit_toxicity, score_toxicity
 from corvid.sources.readers import read_table
 
+#: Labelled texts that a classifier is fitted on, at most.
+LABELLED_ROWS = 8_000
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+
 
 def _digest(column: str):
     return F.sha2(F.col(column).cast("binary"), 256)
@@ -43,3 +54,34 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: its visible text in reading layout."""
+    return extract_text(read_table(spark, data_dir, "pages"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how good its text is, learned from the labelled documents outside the held-out third."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = fold("doc_id", 3) == 1
+    model = fit_quality(labelled_texts(docs, labels.where(~held_out), "quality", LABELLED_ROWS))
+    scored = score_quality(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how toxic its text is, learned from the labelled documents outside the held-out fifth."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = fold("doc_id", 5) == 0
+    model = fit_toxicity(labelled_texts(docs, labels.where(~held_out), "toxic", LABELLED_ROWS))
+    scored = score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: the number and digest of its token ids, and the digest of the bytes they decode to."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    hashed = encoded.withColumn("ids_sha256", F.sha2("ids", 256))
+    return decode_ids(hashed, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

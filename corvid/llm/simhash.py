@@ -75,11 +75,14 @@ def _signed(mask: int) -> int:
 
 def _shared_buckets(rows: DataFrame, masks: set[int], distance: int) -> DataFrame:
     """Rows (``simhash``, ``mask``) dealt to the next masks; those that share their bucket, with its size ``n``."""
-    nexts = [(_signed(m), _signed(n)) for m in masks for n in covering_masks(m, distance)]
-    tables = rows.sparkSession.createDataFrame(nexts, "mask long, next long")
-    dealt = rows.join(F.broadcast(tables), "mask").select(
-        "simhash", F.col("next").alias("mask"), F.col("simhash").bitwiseAND(F.col("next")).alias("key")
-    )
+    if len(masks) == 1:
+        own = [F.lit(_signed(n)) for n in covering_masks(*masks, distance)]
+        dealt = rows.select("simhash", F.explode(F.array(*own)).alias("mask"))
+    else:  # a table of at most a few ten thousand masks, whatever the number of rows
+        nexts = [(_signed(m), _signed(n)) for m in masks for n in covering_masks(m, distance)]
+        tables = rows.sparkSession.createDataFrame(nexts, "mask long, next long")
+        dealt = rows.join(F.broadcast(tables), "mask").select("simhash", F.col("next").alias("mask"))
+    dealt = dealt.withColumn("key", F.col("simhash").bitwiseAND(F.col("mask")))
     sizes = dealt.groupBy("mask", "key").agg(F.count("*").alias("n")).where("n > 1").hint("rebalance")
     return staged(dealt.join(sizes, ["mask", "key"]), "simhash-buckets")
 
