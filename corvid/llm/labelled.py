@@ -18,6 +18,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int, id
     texts are filtered where they are read.
     """
     known = labels.where(F.col(label).isNotNull() & F.col(id_column).isNotNull())
-    chosen = known.select(id_column, F.col(label).cast("int").alias("label")).orderBy(F.xxhash64(id_column), id_column).limit(rows)
+    chosen = known.select(id_column, F.col(label).alias("label")).orderBy(F.xxhash64(id_column), id_column).limit(rows)
     texts = docs.select(id_column, F.col(text_column).alias("text"))
     return texts.join(F.broadcast(chosen), id_column).select("text", "label")

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from corvid.llm.batches import WordGroup, byte_set, text_groups
@@ -108,7 +109,7 @@ def fit_quality(labelled: DataFrame, cost: float = 1.0, passes: int = 15) -> Qua
             found = pa.array([c.astype(np.int32).tobytes() for c in ngram_columns(batch.column("text"))], pa.binary())
             yield pa.record_batch([found, batch.column("label")], ["columns", "label"])
 
-    table = labelled.mapInArrow(columns, "columns binary, label int").toArrow()
+    table = labelled.select("text", F.col("label").cast("int").alias("label")).mapInArrow(columns, "columns binary, label int").toArrow()
     rows = [np.frombuffer(c.as_py(), np.int32) for c in table["columns"]]
     positive = table["label"].to_numpy() == 1
     order = sorted(range(len(rows)), key=lambda i: (rows[i].tobytes(), positive[i]))  # the same model for any partitioning

@@ -147,7 +147,7 @@ def fit_toxicity(labelled: DataFrame, trees: int = 15, depth: int = 3) -> Toxici
 
     With one label only (or none) there is nothing to learn, and every text scores 0.
     """
-    labelled = staged(labelled, "toxicity-sample")
+    labelled = staged(labelled.select("text", F.col("label").cast("int").alias("label")), "toxicity-sample")
     lexicon = learned_lexicon(labelled)
     part = F.pmod(F.xxhash64("text"), F.lit(4)).alias("_part")
     featured = staged(with_features(labelled.select("text", "label", part), lexicon), "toxicity-features")
