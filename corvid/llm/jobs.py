@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from corvid.llm.bpe import decode_ids, encode_texts
 from corvid.llm.decontamination import remove_benchmark_passages
+from corvid.llm.embedding_dedup import near_duplicate_vectors
 from corvid.llm.html_text import extract_text
 from corvid.llm.labelled import fold, labelled_texts
+from corvid.llm.language_tags import fit_languages, tag_languages
 from corvid.llm.passage_dedup import remove_repeated_passages
 from corvid.llm.quality import fit_quality, score_quality
 from corvid.llm.simhash import near_duplicate_groups
@@ -18,8 +20,8 @@ from corvid.llm.suffix_dedup import remove_repeated_strings
 from corvid.llm.toxicity import fit_toxicity, score_toxicity
 from corvid.sources.readers import read_table
 
-#: Labelled texts that a classifier is fitted on, at most.
-LABELLED_ROWS = 8_000
+#: Labelled texts that a classifier and the language tagger are fitted on, at most.
+LABELLED_ROWS, LANGUAGE_ROWS = 8_000, 2_500
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -85,3 +87,16 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
     hashed = encoded.withColumn("ids_sha256", F.sha2("ids", 256))
     return decode_ids(hashed, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its number of near duplicates by cosine, and the smallest id among those reachable from it."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), least=0.95)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its language, learned from the documents outside the held-out fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold("doc_id", 5) == 0
+    model = fit_languages(labelled_texts(docs, docs.where(~held_out), "lang", LANGUAGE_ROWS))
+    tagged = tag_languages(docs.select("doc_id", "text"), model)
+    return tagged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -39,11 +39,18 @@ def _words(text: bytes) -> np.ndarray:
     return word_fingerprints(data, *word_bounds(data, IN_WORD))
 
 
-def _without(text: bytes, min_words: int, ranges: list[tuple[int, int]]) -> tuple[bytes, int, int]:
-    """The words outside the repeated windows joined by one space, the number of words, and of removed words."""
+def _without(text: bytes, min_words: int, ranges: list[tuple[int, int]], keep_layout: bool) -> tuple[bytes, int, int]:
+    """The words outside the repeated windows, the number of words, and of removed words.
+
+    The kept words are joined by one space, or else keep the white space after them.
+    """
     data = np.frombuffer(text + b" ", np.uint8).copy()
     starts, ends = word_bounds(data, IN_WORD)
     gone = covered(len(starts), ranges, min_words)
+    if keep_layout:
+        edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+        bounds = np.append(starts, len(text))[edges].tolist()
+        return b"".join(text[a:b] for a, b in zip([0, *bounds[1::2]], [*bounds[::2], len(text)])), len(starts), int(gone.sum())
     kept = np.zeros(len(data) + 1, np.int8)
     data[ends] = 0x20
     kept[starts[~gone]] += 1
@@ -52,12 +59,14 @@ def _without(text: bytes, min_words: int, ranges: list[tuple[int, int]]) -> tupl
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 35, anchor_words: int = 8, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, min_words: int = 35, anchor_words: int = 8, id_column: str = "doc_id", text_column: str = "text",
+    keep_layout: bool = False,
 ) -> DataFrame:
     """``docs`` with every passage of ``min_words`` or more words that occurs again removed from all its places.
 
     Words are runs of characters other than ASCII white space and compared as they
-    are.  The text column holds the kept words joined by one space; ``n_words`` and
+    are.  The text column holds the kept words joined by one space, or with the white
+    space after them if ``keep_layout``; ``n_words`` and
     ``n_removed`` count the words of the input and the removed ones (columns of
     these names are replaced).  A passage repeated inside one document counts.
     Repeated rows are separate documents, so their shared passages go.  A null text
@@ -93,7 +102,7 @@ def remove_repeated_passages(
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = [
-                _without((text.as_py() or "").encode(), min_words, [(r["first"], r["last"]) for r in ranges or ()])
+                _without((text.as_py() or "").encode(), min_words, [(r["first"], r["last"]) for r in ranges or ()], keep_layout)
                 for text, ranges in zip(batch.column(text_column), batch.column("ranges").to_pylist())
             ]
             columns = {f.name: batch.column(f.name) for f in result[:-2]}

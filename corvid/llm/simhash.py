@@ -146,3 +146,18 @@ def near_duplicate_groups(
     lowest = grouped.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("component_id").alias("component_id"))
     of_value = grouped.drop("component_id").join(lowest, "component").drop("component").hint("rebalance")
     return hashed.join(of_value, "simhash").select(id_column, "simhash", "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, distance: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+
+    A null id counts as smaller than any other, and of rows repeated whole, one stays.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64(id_column, text_column))
+    named = keyed.select(F.struct(id_column, "_row").alias("_key"), text_column)
+    groups = near_duplicate_groups(named, shingle_words, distance, "_key", text_column)
+    surplus = groups.where("_key != component_id").select("_key._row")
+    repeated = keyed.groupBy("_row").count().where("count > 1").select("_row")
+    once = keyed.join(repeated, "_row", "left_anti")
+    again = keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return once.unionByName(again).join(surplus, "_row", "left_anti").select(docs.columns)
