@@ -123,7 +123,7 @@ def remove_repeated_strings(
     texts = keyed.select(F.col("_row").alias("row"), F.col(text_column).alias("text"))
     ranges = judged_ranges(staged(shared_ranges(texts.mapInArrow(initial, RANGES)), "shared-buckets"))
     coarse = keyed.join(by_row(ranges.where("unsure or partner"), "unsure"), "_row").mapInArrow(in_steps, RANGES)
-    fine = judged_ranges(shared_ranges(coarse))
+    fine = judged_ranges(staged(shared_ranges(staged(coarse, "refined-buckets")), "shared-refined-buckets"))
     single = keyed.join(by_row(fine.where("unsure or partner"), "unsure"), "_row").mapInArrow(one_by_one, SPANS)
     whole = ranges.unionByName(fine).where("repeated").select("row", "first", "last")
     return keyed.join(by_row(whole.unionByName(repeated_spans(single))), "_row", "left").mapInArrow(remove, result)
