@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 
 from corvid.llm.rolling import word_bounds, word_fingerprints
 
-GROUP_BYTES = 1 << 22
+GROUP_BYTES = 1 << 20
+SLICE_ROWS = 1_000
 
 
 def text_groups(texts: pa.Array, size: int = GROUP_BYTES) -> Iterator[tuple[int, list[bytes]]]:
@@ -23,6 +24,13 @@ def text_groups(texts: pa.Array, size: int = GROUP_BYTES) -> Iterator[tuple[int,
             yield first, [t or b"" for t in texts[first:last].cast(pa.binary()).to_pylist()]
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds few results at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(first, SLICE_ROWS)
+
+
 class WordGroup:
     """The words of several texts as arrays: byte bounds in ``data``, and for each text the range of its words.
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from corvid.llm.batches import slices
 from corvid.llm.repeats import staged
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -106,7 +107,7 @@ def encode_texts(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks.value)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [_encoded(t.as_py() or "", encoding) for t in batch.column(text_column)]
             yield batch.drop_columns([text_column]).append_column("ids", pa.array(ids, pa.binary()))
 
@@ -132,7 +133,7 @@ def decode_ids(encoded: DataFrame, ranks_file: str, into: str = "decoded") -> Da
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks.value)
-        for batch in batches:
+        for batch in slices(batches):
             texts = [encoding.decode_bytes(np.frombuffer(i.as_py() or b"", IDS).tolist()) for i in batch.column("ids")]
             yield batch.drop_columns(["ids"]).append_column(into, pa.array(texts, pa.binary()))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
-from corvid.llm.batches import WordGroup, byte_set, text_groups
+from corvid.llm.batches import WordGroup, byte_set, slices, text_groups
 from corvid.llm.rolling import Spans
 
 #: Digits, lower-case letters and everything outside ASCII.
@@ -68,7 +68,7 @@ def _mark(docs: DataFrame, table: WindowTable, text_column: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             edges, items = batch.column("_edges").to_pylist(), batch.column("items").to_pylist()
             counts = np.zeros(len(edges), np.int64)
             for offset, texts in text_groups(batch.column(text_column)):
@@ -133,7 +133,7 @@ def remove_benchmark_passages(
     ])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts, hits = batch.column(text_column), np.zeros(len(batch), np.int64)
             columns = {f.name: batch.column(f.name) for f in result if f.name in batch.schema.names}
             edges = batch.column("_edges").to_pylist()

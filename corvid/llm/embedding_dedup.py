@@ -6,7 +6,7 @@
    already covers (robust pruning).  The lists that a vector has from several
    blocks are united.
 3. *Search.*  Every vector searches the blocks of its shards: greedily from the
-   medoids of the block's connected parts, then onward through everything in range.
+   medoids of the block's connected parts (and from its own place), then onward through everything in range.
    Each pair is verified in double precision and counted in one block only.
 4. *Audit.*  The links of a sample are compared with those of a full scan.  While
    too few are found, everything is repeated with more overlap.
@@ -95,8 +95,11 @@ def medoids(x: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
     return order[np.searchsorted(part[order], np.arange(len(parts)))]
 
 
-def range_search(queries: np.ndarray, x: np.ndarray, neighbours: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, row of ``x``) with a cosine of ``least`` or more that the graph leads to."""
+def range_search(queries: np.ndarray, x: np.ndarray, neighbours: np.ndarray, least: float, home: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, row of ``x``) with a cosine of ``least`` or more that the graph leads to.
+
+    ``home`` has the queries' own rows, if they are in ``x``: the search also sets out from there.
+    """
     starts = medoids(x, neighbours)
     seen = np.zeros((len(queries), len(x)), bool)
     similar = queries @ x[starts].T
@@ -114,6 +117,8 @@ def range_search(queries: np.ndarray, x: np.ndarray, neighbours: np.ndarray, lea
             break
         beam, value = np.take_along_axis(around, top, 1), best
     seen[rows, beam] = True
+    if home is not None:
+        seen[rows[:, 0], home] = True
     query, place = np.nonzero(seen)
     # in range, edges lead both ways: a vector may be on no other's list
     source, target = np.repeat(np.arange(len(x)), neighbours.shape[1]), neighbours.ravel()
@@ -178,9 +183,10 @@ def _search(placed: DataFrame, least: float, shard_rows: int) -> DataFrame:
             at = at[known[at] == near][:2 * DEGREE]
             neighbours[i, :len(at)] = at
         links, edges = np.zeros(asking.sum(), int), []
+        home = np.searchsorted(known, nodes[held]) if key[1] == key[2] else None
         for first in range(0, len(links), QUERIES):
             part = slice(first, first + QUERIES)
-            query, found = range_search(x[asking][part], own, neighbours, least)
+            query, found = range_search(x[asking][part], own, neighbours, least, None if home is None else home[part])
             # a pair that shares several shards counts in the first of them
             ours, theirs = shards[asking][part][query], shards[held][order][found]
             common = np.where((ours[:, :, None] == theirs[:, None]).any(2), ours, np.iinfo(ours.dtype).max).min(1)

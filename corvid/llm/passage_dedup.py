@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from corvid.llm.batches import slices
 from corvid.llm.repeats import (
     NO_RANGES, NO_SPANS, RANGES, SPANS, anchored_runs, blocks, by_row, context_fingerprints, covered, judged_ranges,
     record_batch, repeated_spans, shared_ranges, staged,
@@ -100,7 +101,7 @@ def remove_repeated_passages(
     result = StructType([*keyed.drop("_row").schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             done = [
                 _without((text.as_py() or "").encode(), min_words, [(r["first"], r["last"]) for r in ranges or ()], keep_layout)
                 for text, ranges in zip(batch.column(text_column), batch.column("ranges").to_pylist())

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from corvid.llm.batches import WordGroup, byte_set, text_groups
+from corvid.llm.batches import WordGroup, byte_set, slices, text_groups
 from corvid.llm.rolling import mix
 
 COLUMN_BITS = 18
@@ -105,7 +105,7 @@ def fit_quality(labelled: DataFrame, cost: float = 1.0, passes: int = 15) -> Qua
     """
 
     def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = pa.array([c.astype(np.int32).tobytes() for c in ngram_columns(batch.column("text"))], pa.binary())
             yield pa.record_batch([found, batch.column("label")], ["columns", "label"])
 
@@ -126,7 +126,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     shared, kept = docs.sparkSession.sparkContext.broadcast(model), docs.drop("score", "predicted")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             scores = np.array([shared.value.score(c) for c in ngram_columns(batch.column(text_column))])
             predicted = pa.array((scores >= 0.5).astype(np.int32))
             yield batch.append_column("score", pa.array(scores, pa.float64())).append_column("predicted", predicted)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from corvid.llm.batches import slices
 from corvid.llm.components import connected_components
 from corvid.llm.repeats import staged
 
@@ -51,7 +52,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int, text_column: str = "t
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != text_column)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(text_column).cast(pa.binary())
             column = pa.array([fingerprint(t.as_py() or b"", shingle_words) for t in texts], pa.int64())
             yield batch.drop_columns([text_column]).append_column("simhash", column)
