@@ -77,20 +77,19 @@ def team_match_goals(goals: DataFrame) -> DataFrame:
 def match_results(events: DataFrame) -> DataFrame:
     """Final score of every match that has events, 0-0 included.
 
-    The set of matches comes from all events (no de-duplication needed) and the
-    goals from the de-duplicated goal events; both feed one aggregation through a
-    union, so each side is pre-aggregated per partition before a single shuffle.
+    One pass over the events: each counts as its match and, for a goal, the goal's id
+    and team.  Reducing these to distinct rows leaves one row per match and one per goal.
     """
-    fixtures = events.select(*MATCH_KEYS, F.lit(0).alias("home"), F.lit(0).alias("away"))
-    goals = goal_events(events).select(
+    own = _contains("Own goal")
+    opponent = F.when(F.col("eventTeam") == F.col("homeTeam"), F.col("awayTeam")).otherwise(F.col("homeTeam"))
+    scored = events.select(
         *MATCH_KEYS,
-        (F.col("scoringTeam") == F.col("homeTeam")).cast("int").alias("home"),
-        (F.col("scoringTeam") == F.col("awayTeam")).cast("int").alias("away"),
-    )
-    return (
-        fixtures.unionByName(goals)
-        .groupBy(*MATCH_KEYS)
-        .agg(F.sum("home").cast("long").alias("homeTeamGoals"), F.sum("away").cast("long").alias("awayTeamGoals"))
+        F.when(is_goal(), F.col("eventId")).alias("goalId"),
+        F.when(is_goal(), F.when(own, opponent).otherwise(F.col("eventTeam"))).alias("scoringTeam"),
+    ).distinct()
+    return scored.groupBy(*MATCH_KEYS).agg(
+        F.count_if(F.col("scoringTeam") == F.col("homeTeam")).alias("homeTeamGoals"),
+        F.count_if(F.col("scoringTeam") == F.col("awayTeam")).alias("awayTeamGoals"),
     )
 
 

@@ -44,20 +44,16 @@ def csv_declared(spark: SparkSession, path: str, schema: T.StructType, sep: str
     )
 
 
-def csv_inferred(spark: SparkSession, path: str, sep: str = ",", sampling_ratio: float = 1.0) -> DataFrame:
+def csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Headed CSV with types inferred from the content (dates as ``yyyy-MM-dd``).
 
-    Inference reads the files once more before the real scan.  By default it
-    reads every line, so the types hold for all of them.  For very large exports,
-    a ``sampling_ratio`` below 1 infers from that share of the lines instead: far
-    cheaper, but a value seen only outside the sample can then read as NULL.
-    Declare a schema where the types are known.
+    Inference reads every line once more before the real scan, so the types hold
+    for all of them.  Declare a schema where the types are known.
     """
     return (
         spark.read.option("sep", sep)
         .option("header", True)
         .option("inferSchema", True)
-        .option("samplingRatio", sampling_ratio)
         .option("preferDate", True)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)

@@ -24,6 +24,7 @@ recorded) comes out the same in the new run; ``read_updates`` keeps one copy.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,7 +101,7 @@ def run_updates_until_caught_up(result: DataFrame, sink_folder: str, checkpoint:
     restarts from the checkpoint, and nothing an earlier run wrote is replaced.
     Returns the number of batches this run processed (0 when no file arrived).
     """
-    run_folder = f"{sink_folder.rstrip('/')}/run=r{uuid.uuid4().hex[:12]}"
+    run_folder = f"{sink_folder.rstrip('/')}/run=r{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     batches: list[int] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -122,15 +123,13 @@ def run_updates_until_caught_up(result: DataFrame, sink_folder: str, checkpoint:
 def read_updates(spark: SparkSession, sink_folder: str) -> DataFrame:
     """Every batch's rows written by ``run_updates_until_caught_up``, with ``batchId`` (long).
 
-    A batch found under more than one run was replayed after a restart and holds
-    the same rows in each; only the copy of the first run by name is kept.  The
-    choice joins on one row per batch, so it stays small however many rows the
-    batches hold.  Needs at least one written batch.
+    A batch found under more than one run was replayed after a restart; the newest
+    run that finished writing it counts, and what a crashed run left half written
+    never does.  Needs at least one finished batch.
     """
-    updates = spark.read.parquet(sink_folder)
-    kept = updates.groupBy("batchId").agg(F.min("run").alias("run"))
-    return (
-        updates.join(kept, ["batchId", "run"], "left_semi")
-        .drop("run")
-        .withColumn("batchId", F.col("batchId").cast("long"))
-    )
+    finished = spark._jvm.org.apache.hadoop.fs.Path(f"{sink_folder.rstrip('/')}/run=*/batchId=*/_SUCCESS")
+    files = finished.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(finished)
+    folders = sorted(str(file.getPath().getParent().toString()) for file in files)  # runs sort by their start
+    newest = {folder.rpartition("/")[2]: folder for folder in folders}
+    updates = spark.read.option("basePath", sink_folder).parquet(*newest.values())
+    return updates.drop("run").withColumn("batchId", F.col("batchId").cast("long"))

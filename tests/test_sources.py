@@ -58,15 +58,14 @@ def test_retail_csv_infers_types(spark):
 
 
 
-def test_retail_csv_infers_the_same_types_from_a_sample_of_uniform_lines(spark):
+def test_retail_csv_keeps_one_late_decimal_among_integers(spark):
     folder = _folder()
-    lines = [f"A-{i};2021-01-{i % 28 + 1:02d};Oslo;{i}.5;{i % 7}" for i in range(400)]
-    body = "orderId;orderDate;city;productPrice;productCount\n" + "\n".join(lines) + "\n"
-    _write(folder, "sales.csv", body.encode("utf-8"))
-    whole = datasets.load_retail_sales_csv(spark, folder)
-    sampled = datasets.load_retail_sales_csv(spark, folder, sampling_ratio=0.25)
-    assert sampled.dtypes == whole.dtypes
-    assert sorted(sampled.collect()) == sorted(whole.collect())
+    lines = [f"A-{i};{'2.5' if i == 1990 else i}" for i in range(2000)]
+    _write(folder, "sales.csv", ("orderId;productPrice\n" + "\n".join(lines) + "\n").encode("utf-8"))
+    df = datasets.load_retail_sales_csv(spark, folder)
+    assert dict(df.dtypes)["productPrice"] == "double"
+    assert df.where("productPrice = 2.5").count() == 1 and df.where("productPrice is null").count() == 0
+
 
 def test_weather_csv_keeps_each_country_day_once(spark):
     folder = _folder()
