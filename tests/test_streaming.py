@@ -120,3 +120,14 @@ def test_a_batch_replayed_by_a_later_run_is_read_once(spark):
         assert run_updates_until_caught_up(daily_sales_updates(_one_file_per_batch(spark, landing)), sink, ckpt) == 2
     got = sorted((r.batchId, str(r.orderDate)) for r in read_updates(spark, sink).collect())
     assert got == [(0, "2021-01-01"), (0, "2021-01-02"), (1, "2021-01-02"), (1, "2021-01-03")]
+
+
+def test_half_written_batch_of_a_crashed_run_is_ignored(spark, tmp_path):
+    # rows made up for the test: the crashed run left one of three rows and no completion mark
+    for run, n in (("r1", 1), ("r2", 3)):
+        spark.range(n).coalesce(1).write.parquet(str(tmp_path / f"run={run}" / "batchId=0"))
+    (tmp_path / "run=r1" / "batchId=0" / "_SUCCESS").unlink()
+    assert read_updates(spark, str(tmp_path)).count() == 3
+    spark.range(2).coalesce(1).write.parquet(str(tmp_path / "run=r3" / "batchId=0"))
+    (tmp_path / "run=r3" / "batchId=0" / "_SUCCESS").unlink()
+    assert read_updates(spark, str(tmp_path)).count() == 3
