@@ -10,7 +10,7 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_WORD_BLOCK = 1 << 20
+_WORD_BLOCK = 1 << 17
 
 
 def mix(x: np.ndarray) -> np.ndarray:
