@@ -2,11 +2,11 @@
 
 Images are stored row-major with ``nChannels`` bytes per pixel; four-channel
 pixels are in the order blue, green, red, alpha.  Everything here is a native
-Column expression, so no Python runs per pixel.  An image's bytes are turned
-into hex once and cut into pixels with regular expressions rather than with an
-array lambda per pixel: Spark interprets lambdas element by element, while
-``hex``, ``split`` and ``regexp_replace`` run as compiled code over the whole
-row, about three times faster.
+Column expression, so no Python runs per pixel.  An image is first cut into
+blocks of at most ``BLOCK_PIXELS`` pixels, so memory for what is derived from its
+pixels doesn't grow with the image.  A block's bytes are turned into hex once and
+cut into pixels with regular expressions rather than with an array lambda per
+pixel, which Spark would interpret element by element.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ COLOR_NAMES = [
     "Red", "Pink", "Purple", "Orange", "Orange", "Pink", "Yellow", "Yellow", "White",
 ]
 
+#: Pixels that are turned into hex text at a time.
+BLOCK_PIXELS = 4096
+
 #: Name given to transparent pixels and to pixels that are not four bytes.
 NO_COLOR = "None"
 
@@ -38,13 +41,26 @@ def pixel_count(data: Column | str = "data", channels: Column | str = "nChannels
     return F.when((c > 0) & (F.length(d) > 0), n).otherwise(F.lit(0))
 
 
+def pixel_blocks(data: Column | str = "data", channels: Column | str = "nChannels") -> Column:
+    """The image's whole pixels as an array of blocks: position of the ``first`` pixel, and the ``bytes``."""
+    d, c = _col(data), _col(channels)
+    n = pixel_count(d, c)
+    starts = F.when(n > 0, F.sequence(F.lit(0), n - 1, F.lit(BLOCK_PIXELS))).otherwise(F.array().cast("array<int>"))
+
+    def block(first: Column) -> Column:
+        size = F.least(F.lit(BLOCK_PIXELS), n - first) * c
+        return F.struct(first.alias("first"), F.substring(d, first * c + 1, size).alias("bytes"))
+
+    return F.transform(starts, block)
+
+
 def _pixel_hex_text(data: Column, channels: Column) -> Column:
     """Hex of the image's whole pixels: a trailing partial pixel is cut off."""
     return F.substring(F.hex(data), 1, pixel_count(data, channels) * channels * 2)
 
 
 def pixel_hex_array(data: Column | str = "data", channels: Column | str = "nChannels") -> Column:
-    """Array of pixels, each the upper-case hex of its ``nChannels`` bytes in stored order."""
+    """Array of the pixels of one block, each the upper-case hex of its ``nChannels`` bytes in stored order."""
     d, c = _col(data), _col(channels)
     # Split after every 2 * nChannels hex digits (\G anchors each piece at the end of the last).
     every_pixel = F.concat(F.lit("(?<=\\G.{"), (c * 2).cast("string"), F.lit("})"))
@@ -78,6 +94,10 @@ def colored_pixel_count(data: Column | str = "data", channels: Column | str = "n
     ones from 0 to 7; the length of what is left is the count.
     """
     d, c = _col(data), _col(channels)
-    alpha_high_digits = F.regexp_replace(_pixel_hex_text(d, c), "......(.).", "$1")
-    opaque = F.length(F.regexp_replace(alpha_high_digits, "[0-7]", ""))
-    return F.when(c == 4, opaque).otherwise(F.lit(0)).cast("long")
+
+    def opaque(block: Column) -> Column:
+        alpha_high_digits = F.regexp_replace(F.hex(block["bytes"]), "......(.).", "$1")
+        return F.length(F.regexp_replace(alpha_high_digits, "[0-7]", "")).cast("long")
+
+    total = F.aggregate(pixel_blocks(d, c), F.lit(0).cast("long"), lambda n, block: n + opaque(block))
+    return F.when(c == 4, total).otherwise(F.lit(0).cast("long"))

@@ -16,7 +16,7 @@ Minutes are on the match clock: the first half runs 0-45, the second from 45.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.strings import full_name, signed_int_text
@@ -372,9 +372,10 @@ def _stint_goals(timeline: DataFrame, stints: DataFrame, strict: bool) -> DataFr
     An equi-join on ``matchId`` with the interval test as a residual condition; a
     match has a bounded number of stints and goals, so no key can blow up.
     """
-    g = timeline.join(last_stoppage_goal(timeline), "matchId", "left").select(
-        F.col("matchId").alias("gMatchId"), "scoringTeam", "eventTimeInMinutes",
-        "isFirstPeriodExtraTimeGoal", "lastExtraTimeGoal",
+    stoppage_time = F.when(F.col("isFirstPeriodExtraTimeGoal"), F.col("eventTimeInMinutes"))
+    g = timeline.select(
+        F.col("matchId").alias("gMatchId"), "scoringTeam", "eventTimeInMinutes", "isFirstPeriodExtraTimeGoal",
+        F.max(stoppage_time).over(Window.partitionBy("matchId")).alias("lastExtraTimeGoal"),
     )
     start, end = stints["onFieldStart"], stints["onFieldEnd"]
     t = g["eventTimeInMinutes"]

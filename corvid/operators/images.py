@@ -14,14 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corvid.functions.images import NO_COLOR, color_of_pixel, colored_pixel_count, pixel_count, pixel_hex_array
+from corvid.functions.images import NO_COLOR, color_of_pixel, colored_pixel_count, pixel_blocks, pixel_count, pixel_hex_array
 from corvid.functions.strings import file_stem
 from corvid.operators.ranking import top_k, top_n_per_group
 
 
 def image_pixels(images: DataFrame) -> DataFrame:
     """One row per pixel: 0-based ``position`` and ``pixel`` as upper-case hex of its bytes."""
-    return images.select("origin", F.posexplode(pixel_hex_array("data", "nChannels")).alias("position", "pixel"))
+    blocks = images.select("origin", "nChannels", F.inline(pixel_blocks("data", "nChannels")))
+    pixels = blocks.select("origin", "first", F.posexplode(pixel_hex_array("bytes", "nChannels")).alias("place", "pixel"))
+    return pixels.select("origin", (F.col("first") + F.col("place")).alias("position"), "pixel")
 
 
 def pixel_color_names(images: DataFrame) -> DataFrame:

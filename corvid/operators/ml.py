@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -66,14 +68,6 @@ def predict(model: LinearRegressionModel, df: DataFrame, features: Sequence[str]
     return model.transform(assemble_features(df, features)).drop("features")
 
 
-def rmse_by(predictions: DataFrame, group: str, label: str = "label") -> DataFrame:
-    """Rows and root mean squared error of ``prediction`` per value of ``group``."""
-    err = F.col("prediction") - F.col(label)
-    return predictions.groupBy(group).agg(
-        F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse")
-    )
-
-
 # --------------------------------------------------------------------------- calendar classification
 
 
@@ -108,6 +102,10 @@ def _calendar_field(target: str, local: Column) -> Column:
     return (F.month(local) if target == "month" else F.hour(local)).cast("int")
 
 
+def _complete(case: CalendarCase) -> Column:
+    return reduce(and_, (F.col(f).isNotNull() for f in case.features))
+
+
 def calendar_dataset(
     measurements: DataFrame, cases: Sequence[CalendarCase] = SIX_CASES, zone: str = "Europe/Helsinki"
 ) -> DataFrame:
@@ -120,19 +118,13 @@ def calendar_dataset(
     """
     local = local_wall_time(epoch_seconds_to_ntz("time"), zone)
 
-    def complete(c: CalendarCase) -> Column:
-        test = F.lit(True)
-        for f in c.features:
-            test = test & F.col(f).isNotNull()
-        return test
-
     per_case = F.array(
         *[
             F.struct(
                 F.lit(c.name).alias("case"),
                 F.array(*[F.col(f).cast("double") for f in c.features]).alias("features"),
                 _calendar_field(c.target, local).alias("label"),
-                complete(c).alias("complete"),
+                _complete(c).alias("complete"),
             )
             for c in cases
         ]
@@ -156,14 +148,24 @@ def cyclic_scores(predictions: DataFrame, cycle: int, names: Sequence[str] = ("e
     )
 
 
-def calendar_predictions(dataset: DataFrame, case: CalendarCase, num_trees: int = 50, max_depth: int = 8,
-                         seed: int = 7) -> DataFrame:
+def case_rows(measurements: DataFrame, case: CalendarCase, zone: str = "Europe/Helsinki") -> DataFrame:
+    """``time``, ``features`` and ``label`` of one case; only its own columns are read, complete rows only."""
+    local = local_wall_time(epoch_seconds_to_ntz("time"), zone)
+    return measurements.filter(_complete(case)).select(
+        "time",
+        F.array(*[F.col(f).cast("double") for f in case.features]).alias("features"),
+        _calendar_field(case.target, local).alias("label"),
+    )
+
+
+def calendar_predictions(measurements: DataFrame, case: CalendarCase, zone: str = "Europe/Helsinki",
+                         num_trees: int = 50, max_depth: int = 8, seed: int = 7) -> DataFrame:
     """Trains a random forest for one case on the training days and scores the held-out days.
 
     Returns the held-out rows with ``label``, ``prediction``, ``probability`` and
     ``p_true`` (the probability given to the true label).
     """
-    rows = dataset.filter(F.col("case") == case.name).select(
+    rows = case_rows(measurements, case, zone).select(
         "time",
         array_to_vector("features").alias("fv"),
         # Labels are indexed 0..cycle (months use 1..12); the class count is fixed up front
@@ -184,10 +186,10 @@ def calendar_predictions(dataset: DataFrame, case: CalendarCase, num_trees: int
     )
 
 
-def fit_calendar_case(dataset: DataFrame, case: CalendarCase, **forest) -> DataFrame:
+def fit_calendar_case(measurements: DataFrame, case: CalendarCase, **options) -> DataFrame:
     """One metrics row for a case: test_rows, accuracy, within_1, within_2 (percent of
     held-out rows whose cyclic distance is 0, <= 1, <= 2) and avg_true_probability."""
-    scored = calendar_predictions(dataset, case, **forest)
+    scored = calendar_predictions(measurements, case, **options)
     diff = F.abs(F.col("prediction") - F.col("label"))
     d = F.least(diff, F.lit(float(case.cycle)) - diff)
     return scored.agg(
@@ -200,18 +202,18 @@ def fit_calendar_case(dataset: DataFrame, case: CalendarCase, **forest) -> DataF
 
 
 def calendar_classifier_metrics(
-    dataset: DataFrame, cases: Sequence[CalendarCase] = SIX_CASES, parallel_fits: int | None = None, **forest
+    measurements: DataFrame, cases: Sequence[CalendarCase] = SIX_CASES, parallel_fits: int = 4, **options
 ) -> DataFrame:
     """One metrics row per case; one distributed forest fit per case.
 
-    The fits are independent, so up to ``parallel_fits`` of them (default: all
-    cases) are submitted at once from driver threads and their Spark jobs share
-    the executors.  Each fit runs many small jobs, one per tree level, so running
-    them side by side keeps the executors busy between those jobs.
+    The fits are independent, so up to ``parallel_fits`` of them are submitted at
+    once from driver threads and their Spark jobs share the executors.  Each fit
+    runs many small jobs, one per tree level, so running a few side by side keeps
+    the executors busy between those jobs; the bound limits how many cached
+    training sets compete for memory.
     """
-    workers = len(cases) if parallel_fits is None else parallel_fits
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(cases)))) as pool:
-        frames = list(pool.map(lambda c: fit_calendar_case(dataset, c, **forest), cases))
+    with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
+        frames = list(pool.map(lambda c: fit_calendar_case(measurements, c, **options), cases))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -61,11 +61,17 @@ def missing_sales_count(top: DataFrame) -> DataFrame:
     return top.select("publisher", "missing_count")
 
 
-def publisher_yearly_sales(year_totals: DataFrame, top: DataFrame) -> DataFrame:
-    """The top publisher's regional and global sales per release year, rounded to 2 places."""
-    # ``top`` is at most one row (a limit of 1), so broadcasting it is bounded.
-    years = year_totals.join(F.broadcast(top.select("publisher")), "publisher", "left_semi")
-    return years.select(
+def top_publisher_years(year_totals: DataFrame) -> DataFrame:
+    """The top publisher's regional and global sales per release year, rounded to 2 places.
+
+    Each publisher carries its years as a list, one entry per year in range, so that
+    choosing the top one needs no second pass over the sales.
+    """
+    totals = year_totals.groupBy("publisher").agg(
+        F.sum("na_total").alias("total_na_sales"),
+        F.collect_list(F.struct("year", "na_total", "global_total")).alias("years"),
+    )
+    return top_publisher(totals).select(F.inline("years")).select(
         "year", F.round("na_total", 2).alias("na_total"), F.round("global_total", 2).alias("global_total")
     )
 

@@ -75,12 +75,11 @@ def calendar_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ml.calendar_classifier_metrics(calendar_dataset(spark, data_dir), ml.SIX_CASES)
+    return ml.calendar_classifier_metrics(_measurements(spark, data_dir), ml.SIX_CASES, zone=ZONE)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    dataset = ml.calendar_dataset(_measurements(spark, data_dir), REPORT_CASES, ZONE)
-    return ml.calendar_classifier_metrics(dataset, REPORT_CASES)
+    return ml.calendar_classifier_metrics(_measurements(spark, data_dir), REPORT_CASES, zone=ZONE)
 
 
 def cyclic_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,7 @@ def top_publisher_missing_sales(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def top_publisher_yearly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    year_totals = _year_totals(spark, data_dir)
-    return sales.publisher_yearly_sales(year_totals, sales.top_publisher(sales.publisher_totals(year_totals)))
+    return sales.top_publisher_years(_year_totals(spark, data_dir))
 
 
 def retail_best_selling_days(spark: SparkSession, data_dir: str) -> DataFrame:

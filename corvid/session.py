@@ -66,15 +66,6 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """File-system path of a ``file:`` URI, for code that must use Python file APIs."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return os.path.join(data_dir, f"{name}.parquet")

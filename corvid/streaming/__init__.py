@@ -3,6 +3,7 @@
 from corvid.streaming.retail import (
     best_days_updates,
     daily_sales_updates,
+    latest_result,
     read_sales_stream,
     read_updates,
     run_until_caught_up,
@@ -12,6 +13,7 @@ from corvid.streaming.retail import (
 __all__ = [
     "best_days_updates",
     "daily_sales_updates",
+    "latest_result",
     "read_sales_stream",
     "read_updates",
     "run_until_caught_up",

@@ -7,19 +7,17 @@ this small, complete output mode (which keeps all state) is affordable and
 lets the best days be re-ranked after every file.
 
 Progress and state live in a checkpoint folder, so a stopped query restarts
-where it left off without losing or double-counting a file.  Each run of the
-query writes into a new folder of its own under the sink folder, and each
-micro-batch of that run replaces the run's folder with the complete result;
-a batch re-run after a failure therefore writes the same rows again, and
-nothing written by an earlier run is ever removed.
+where it left off without losing or double-counting a file.  Each run writes
+into a new ``run=<id>`` folder under the sink folder, with one ``batchId=<n>``
+folder per micro-batch.  A batch counts once Spark has marked its folder as
+finished, so a crash or a timeout never damages an earlier result, and the
+newest result can be found from the sink folder alone.  A batch that a restart
+replays comes out the same in the new run, and one copy is read.
 
 ``run_updates_until_caught_up`` is the update-mode form: each micro-batch
 emits only the dates whose totals it changed, so the output per file stays
 proportional to that file rather than to all dates seen so far.  This is the
-mode to use when the key grows without bound.  Every run writes its batches
-under a new ``run=<id>`` folder, one ``batchId=<n>`` folder per batch.  A batch
-that a restart replays (its output was written but the commit was not yet
-recorded) comes out the same in the new run; ``read_updates`` keeps one copy.
+mode to use when the key grows without bound.
 """
 
 from __future__ import annotations
@@ -66,58 +64,71 @@ def best_days_updates(stream: DataFrame, k: int = 8) -> DataFrame:
     return best_days(daily_sales(stream), k)
 
 
-def run_until_caught_up(result: DataFrame, sink_folder: str, checkpoint: str, name: str | None = None) -> str | None:
-    """Processes every file present now, one micro-batch per trigger, then stops.
-
-    Returns the folder holding this run's final complete result (a new folder
-    under ``sink_folder``), or None when no new file arrived since the last run,
-    in which case the previous run's folder is still the latest result.
-    """
-    run_folder = f"{sink_folder.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
-    batches: list[int] = []
+def _run(
+    result: DataFrame, mode: str, sink_folder: str, checkpoint: str, name: str | None, every: str | None, timeout: float | None
+) -> list[str]:
+    """Runs the query and returns the folders of the batches that this run finished, in order."""
+    run_folder = f"{sink_folder.rstrip('/')}/run=r{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    finished: list[str] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(run_folder)
-        batches.append(batch_id)
-
-    writer = (
-        result.writeStream.outputMode("complete")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
+        folder = f"{run_folder}/batchId={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        finished.append(folder)
+
+    writer = result.writeStream.outputMode(mode).foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     query = writer.start()
-    query.awaitTermination()
-    return run_folder if batches else None
+    try:
+        query.awaitTermination(timeout)
+    finally:
+        query.stop()
+    return finished
 
 
-def run_updates_until_caught_up(result: DataFrame, sink_folder: str, checkpoint: str, name: str | None = None) -> int:
-    """Processes every file present now in update output mode, then stops.
+def run_until_caught_up(
+    result: DataFrame, sink_folder: str, checkpoint: str, name: str | None = None,
+    every: str | None = None, timeout: float | None = None,
+) -> str | None:
+    """Processes every file present now, then stops; each micro-batch writes the complete result.
 
-    Each micro-batch writes the rows it changed to
-    ``<sink_folder>/run=<this run>/batchId=<id>``; batch ids continue across
-    restarts from the checkpoint, and nothing an earlier run wrote is replaced.
-    Returns the number of batches this run processed (0 when no file arrived).
+    With ``every`` (say "10 seconds") the query goes on looking for new files at that
+    interval instead.  ``timeout`` stops it after so many seconds; what it had not
+    finished by then is left to the next run.
+
+    Returns the folder of the last result this run finished, or None when there is
+    none, as when no new file arrived.  ``latest_result`` finds it again later.
     """
-    run_folder = f"{sink_folder.rstrip('/')}/run=r{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-    batches: list[int] = []
+    finished = _run(result, "complete", sink_folder, checkpoint, name, every, timeout)
+    return finished[-1] if finished else None
+
+
+def run_updates_until_caught_up(
+    result: DataFrame, sink_folder: str, checkpoint: str, name: str | None = None,
+    every: str | None = None, timeout: float | None = None,
+) -> int:
+    """The same in update output mode: each micro-batch writes only the rows it changed.
+
+    Batch ids continue across restarts from the checkpoint, and nothing an earlier run
+    wrote is replaced.  Returns the number of batches this run finished.
+    """
+    return len(_run(result, "update", sink_folder, checkpoint, name, every, timeout))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{run_folder}/batchId={batch_id}")
-        batches.append(batch_id)
-
-    writer = (
-        result.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
-    if name:
-        writer = writer.queryName(name)
-    writer.start().awaitTermination()
-    return len(batches)
+
+def _finished_batches(spark: SparkSession, sink_folder: str) -> dict[int, str]:
+    """The folder of every finished batch by its id; of a replayed batch, the newest run's."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{sink_folder.rstrip('/')}/run=*/batchId=*/_SUCCESS")
+    files = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    folders = sorted(str(file.getPath().getParent().toString()) for file in files)  # runs sort by their start
+    return {int(folder.rpartition("=")[2]): folder for folder in folders}
+
+
+def latest_result(spark: SparkSession, sink_folder: str) -> str | None:
+    """The folder of the newest complete result that any run of ``run_until_caught_up`` finished, or None."""
+    batches = _finished_batches(spark, sink_folder)
+    return batches[max(batches)] if batches else None
 
 
 def read_updates(spark: SparkSession, sink_folder: str) -> DataFrame:
@@ -127,9 +138,6 @@ def read_updates(spark: SparkSession, sink_folder: str) -> DataFrame:
     run that finished writing it counts, and what a crashed run left half written
     never does.  Needs at least one finished batch.
     """
-    finished = spark._jvm.org.apache.hadoop.fs.Path(f"{sink_folder.rstrip('/')}/run=*/batchId=*/_SUCCESS")
-    files = finished.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(finished)
-    folders = sorted(str(file.getPath().getParent().toString()) for file in files)  # runs sort by their start
-    newest = {folder.rpartition("/")[2]: folder for folder in folders}
-    updates = spark.read.option("basePath", sink_folder).parquet(*newest.values())
+    folders = _finished_batches(spark, sink_folder).values()
+    updates = spark.read.option("basePath", sink_folder).parquet(*folders)
     return updates.drop("run").withColumn("batchId", F.col("batchId").cast("long"))

@@ -126,3 +126,13 @@ def test_every_level_cell_gets_its_colour(spark):
     df = spark.createDataFrame([("file:/x/CELLS.png", 4, bytearray(data))], "origin string, nChannels int, data binary")
     got = [r.color for r in img.pixel_color_names(df).orderBy("position").collect()]
     assert got == [name for name in CELL_NAMES.values() for _ in (0, 1)]
+
+
+def test_images_of_several_blocks(spark):
+    # the middle of the image differs, so a pixel taken from another block would show
+    sizes = {n: bytes(k * 7 % 251 for k in range(n * 4 + 3)) for n in (4095, 4096, 4097, 9000)}
+    df = spark.createDataFrame([(str(n), 4, bytearray(b)) for n, b in sizes.items()], "origin string, nChannels int, data binary")
+    got = sorted((r.origin, r.position, r.pixel) for r in img.image_pixels(df).collect())
+    assert got == sorted((str(n), i, px) for n, b in sizes.items() for i, px in enumerate(brute_pixels(4, b)))
+    colored = {r.origin: r.coloredPixelCount for r in img.image_coverage(df).collect()}
+    assert colored == {str(n): sum(px[6] >= "8" for px in brute_pixels(4, b)) for n, b in sizes.items()}

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from corvid.operators import ml as mlops
 from corvid.plans import ml
+from corvid.plans.inspect import plan_text
+from corvid.sources.readers import read_table
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -86,10 +88,26 @@ def test_accuracy_agrees_with_the_built_in_evaluator(spark):
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    dataset = ml.calendar_dataset(spark, data_dir)
     case = mlops.SIX_CASES[2]
-    scored = mlops.calendar_predictions(dataset, case).cache()
+    scored = mlops.calendar_predictions(read_table(spark, data_dir, "minute_measurements"), case).cache()
     built_in = MulticlassClassificationEvaluator(metricName="accuracy", labelCol="label").evaluate(scored)
     ours = mlops.cyclic_scores(scored, case.cycle).first().exact
     assert abs(built_in * 100 - ours) < 1e-9
     scored.unpersist()
+
+
+def test_report_has_a_row_for_each_case(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = ml.classification_report(spark, data_dir).collect()
+    assert [r.case for r in rows] == [c.name for c in ml.REPORT_CASES]
+    held_out = read_table(spark, data_dir, "minute_measurements").where("pmod(time div 86400, 5) = 0")
+    for r, case in zip(rows, ml.REPORT_CASES):
+        assert r.test_rows == held_out.dropna(subset=list(case.features)).count()
+        assert 0 <= r.accuracy <= r.within_1 <= r.within_2 <= 100
+        assert 0 < r.avg_true_probability < 1
+
+
+def test_a_case_reads_only_its_own_columns(spark, sf0001):
+    plan = plan_text(mlops.case_rows(read_table(spark, sf0001, "minute_measurements"), ml.REPORT_CASES[-1]))
+    assert "ReadSchema: struct<time:bigint,temperature:double>" in plan
+    assert "IsNotNull(temperature)" in plan

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import time
 
 from corvid.operators.sales import best_days, daily_sales
@@ -11,6 +12,7 @@ from corvid.schemas import RETAIL_SALES
 from corvid.streaming import (
     best_days_updates,
     daily_sales_updates,
+    latest_result,
     read_sales_stream,
     read_updates,
     run_until_caught_up,
@@ -131,3 +133,29 @@ def test_half_written_batch_of_a_crashed_run_is_ignored(spark, tmp_path):
     spark.range(2).coalesce(1).write.parquet(str(tmp_path / "run=r3" / "batchId=0"))
     (tmp_path / "run=r3" / "batchId=0" / "_SUCCESS").unlink()
     assert read_updates(spark, str(tmp_path)).count() == 3
+
+
+def test_latest_complete_result_is_found_from_the_folder_alone(spark, tmp_path):
+    landing, ckpt, sink = f"{tmp_path}/in", f"{tmp_path}/ckpt", f"{tmp_path}/out"
+    assert latest_result(spark, sink) is None
+    for i in range(2):
+        _arrive(landing, i)
+        written = run_until_caught_up(daily_sales_updates(read_sales_stream(spark, landing)), sink, ckpt)
+    assert latest_result(spark, sink).endswith(written)
+    # made up for the test: a later run that crashed while writing its batch
+    spark.range(1).write.parquet(f"{sink}/run=r9/batchId=2")
+    os.remove(f"{sink}/run=r9/batchId=2/_SUCCESS")
+    assert latest_result(spark, sink).endswith(written)
+
+
+def test_files_that_arrive_while_the_stream_runs_count(spark, tmp_path):
+    landing, ckpt, sink = f"{tmp_path}/in", f"{tmp_path}/ckpt", f"{tmp_path}/out"
+    _arrive(landing, 0)
+    later = threading.Timer(4, _arrive, (landing, 1))
+    later.start()
+    stream = daily_sales_updates(read_sales_stream(spark, landing))
+    written = run_until_caught_up(stream, sink, ckpt, every="1 second", timeout=15)
+    later.join()
+    got = sorted(tuple(r) for r in spark.read.parquet(written).collect())
+    assert got == sorted(tuple(r) for r in daily_sales(_batch(spark, landing)).collect())
+    assert not spark.streams.active
