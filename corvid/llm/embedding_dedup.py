@@ -7,9 +7,12 @@
    blocks are united.
 3. *Search.*  Every vector searches the blocks of its shards: greedily from the
    medoids of the block's connected parts (and from its own place), then onward through everything in range.
+   A vector is crowded if its nearest CANDIDATES are all in range: edges may not lead out of such a group, so a
+   search that meets a crowded vector is compared with its whole block instead.
    Each pair is verified in double precision and counted in one block only.
 4. *Audit.*  The links of a sample are compared with those of a full scan.  While
-   too few are found, everything is repeated with more overlap.
+   too few are found, everything is repeated with more overlap, and at last, when
+   that would cost as much, by comparing all vectors block by block.
 
 Tasks hold a block of vectors and a block of queries.  They return one row per
 vector, never the pairs.
@@ -55,8 +58,11 @@ def centroids(sample: np.ndarray, k: int, passes: int = 8) -> np.ndarray:
     return found
 
 
-def pruned_neighbours(x: np.ndarray) -> np.ndarray:
-    """Up to DEGREE neighbours per row, filled up with the row itself: near ones that no nearer kept one covers."""
+def pruned_neighbours(x: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Up to DEGREE neighbours per row, filled up with the row itself: near ones that no nearer kept one covers.
+
+    Also tells which rows are crowded: more rows than the candidates may have a cosine of ``least`` or more.
+    """
     n, width = len(x), min(CANDIDATES, len(x))
     near = np.empty((n, width), np.int32)
     for i in range(0, n, 1024):
@@ -77,7 +83,8 @@ def pruned_neighbours(x: np.ndarray) -> np.ndarray:
         to_chosen = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("nd,ncd->nc", x[chosen], x[near])))
         is_open &= ALPHA * to_chosen > distance
         is_open[rows, best] = False
-    return kept
+    crowded = np.einsum("nd,nd->n", x, x[near[:, -1]]) >= least if width < n else np.zeros(n, bool)
+    return kept, crowded
 
 
 def medoids(x: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
@@ -95,9 +102,12 @@ def medoids(x: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
     return order[np.searchsorted(part[order], np.arange(len(parts)))]
 
 
-def range_search(queries: np.ndarray, x: np.ndarray, neighbours: np.ndarray, least: float, home: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+def range_search(
+    queries: np.ndarray, x: np.ndarray, neighbours: np.ndarray, crowded: np.ndarray, least: float, home: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, row of ``x``) with a cosine of ``least`` or more that the graph leads to.
 
+    A query that comes upon a crowded row in range is compared with all rows.
     ``home`` has the queries' own rows, if they are in ``x``: the search also sets out from there.
     """
     starts = medoids(x, neighbours)
@@ -124,10 +134,12 @@ def range_search(queries: np.ndarray, x: np.ndarray, neighbours: np.ndarray, lea
     source, target = np.repeat(np.arange(len(x)), neighbours.shape[1]), neighbours.ravel()
     edges = np.unique(np.concatenate([source * len(x) + target, target * len(x) + source]))
     ends, first = edges % len(x), np.searchsorted(edges, np.arange(len(x) + 1) * len(x))
-    found = [(np.zeros(0, int), np.zeros(0, int))]
+    found, compared = [(np.zeros(0, int), np.zeros(0, int))], np.zeros(len(queries), bool)
     while len(query):  # range expansion
         inside = np.einsum("nd,nd->n", queries[query], x[place]) >= least
         query, place = query[inside], place[inside]
+        compared[query[crowded[place]]] = True
+        query, place = query[~compared[query]], place[~compared[query]]
         found.append((query, place))
         count = first[place + 1] - first[place]
         next_query = np.repeat(query, count)
@@ -135,7 +147,10 @@ def range_search(queries: np.ndarray, x: np.ndarray, neighbours: np.ndarray, lea
         new = ~seen[next_query, next_place]
         query, place = np.divmod(np.unique(next_query[new] * len(x) + next_place[new]), len(x))
         seen[query, place] = True
-    return tuple(np.concatenate(f) for f in zip(*found))
+    query, place = (np.concatenate(f) for f in zip(*found))
+    by_graph = ~compared[query]
+    asked, row = np.nonzero(queries[compared] @ x.T >= least)
+    return np.concatenate([query[by_graph], np.flatnonzero(compared)[asked]]), np.concatenate([place[by_graph], row])
 
 
 def _lowest_linked(query: np.ndarray, found: np.ndarray, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
@@ -150,21 +165,28 @@ def _lowest_linked(query: np.ndarray, found: np.ndarray, a: np.ndarray, b: np.nd
     return pd.DataFrame({"node": nodes, "links": 0, "root": nodes[root]})[root != np.arange(len(nodes))]
 
 
-def _search(placed: DataFrame, least: float, shard_rows: int) -> DataFrame:
-    """``(node, links, root)``: parts of each node's number of links, and edges that connect the linked nodes."""
+def _search(placed: DataFrame, least: float, shard_rows: int, by_graph: bool = True) -> DataFrame:
+    """``(node, links, root)``: parts of each node's number of links, and edges that connect the linked nodes.
+
+    Without the graph, every vector is compared with all of its shards.
+    """
     located = placed.select("node", "embedding", "shards", F.explode("shards").alias("shard"))
     sizes = located.groupBy("shard").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("blocks"))
     blocks = located.join(F.broadcast(sizes), "shard").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         nodes = group["node"].to_numpy()
-        return pd.DataFrame({"node": nodes, "near": list(nodes[pruned_neighbours(unit_rows(group["embedding"]))])})
-
-    lists = blocks.select("shard", "block", "node", "embedding").groupBy("shard", "block").applyInPandas(build, "node long, near array<long>")
-    united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    members = blocks.join(united, "node")
+        neighbours, crowded = pruned_neighbours(unit_rows(group["embedding"]), least)
+        return pd.DataFrame({"node": nodes, "near": list(nodes[neighbours]), "crowded": crowded})
+
+    if by_graph:
+        lists = blocks.select("shard", "block", "node", "embedding").groupBy("shard", "block").applyInPandas(build, "node long, near array<long>, crowded boolean")
+        united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"), F.max("crowded").alias("crowded"))
+        members = blocks.join(united, "node")
+    else:
+        members = blocks.withColumns({"near": F.array().cast("array<long>"), "crowded": F.lit(True)})
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tasks = members.select("shard", "block", every_block.alias("asking"), "node", "embedding", "shards", "near").unionByName(
+    tasks = members.select("shard", "block", every_block.alias("asking"), "node", "embedding", "shards", "near", "crowded").unionByName(
         blocks.where("blocks > 1").select("shard", every_block.alias("block"), F.col("block").alias("asking"), "node", "embedding", "shards")
         .where("block != asking"), allowMissingColumns=True
     )
@@ -176,7 +198,7 @@ def _search(placed: DataFrame, least: float, shard_rows: int) -> DataFrame:
             return pd.DataFrame({"node": nodes[:0], "links": 0, "root": nodes[:0]})
         asking = held if key[1] == key[2] else ~held
         order = np.argsort(nodes[held])
-        known, own = nodes[held][order], x[held][order]
+        known, own, crowded = nodes[held][order], x[held][order], group["crowded"][held].iloc[order].to_numpy(bool)
         neighbours = np.repeat(np.arange(len(known))[:, None], 2 * DEGREE, 1)
         for i, near in enumerate(group["near"][held].iloc[order]):
             at = np.minimum(np.searchsorted(known, near), len(known) - 1)
@@ -186,7 +208,10 @@ def _search(placed: DataFrame, least: float, shard_rows: int) -> DataFrame:
         home = np.searchsorted(known, nodes[held]) if key[1] == key[2] else None
         for first in range(0, len(links), QUERIES):
             part = slice(first, first + QUERIES)
-            query, found = range_search(x[asking][part], own, neighbours, least, None if home is None else home[part])
+            if by_graph:
+                query, found = range_search(x[asking][part], own, neighbours, crowded, least, None if home is None else home[part])
+            else:
+                query, found = np.nonzero(x[asking][part] @ own.T >= least)
             # a pair that shares several shards counts in the first of them
             ours, theirs = shards[asking][part][query], shards[held][order][found]
             common = np.where((ours[:, :, None] == theirs[:, None]).any(2), ours, np.iinfo(ours.dtype).max).min(1)
@@ -249,10 +274,15 @@ def near_duplicate_vectors(
         found = staged(_search(placed, least, shard_rows), "vector-links")
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         reached = _audited(valid, links, least)
-        if reached >= recall or overlap == k:
+        if reached >= recall:
             break
         warnings.warn(f"found {reached:.1%} of the links with {overlap} shards per vector; searching again with more", stacklevel=2)
-        overlap = min(k, 2 * overlap)
+        overlap *= 2
+        if overlap**2 >= k:  # so many shards per vector cost as much as comparing all vectors
+            together = valid.select("node", "embedding", F.array(F.lit(0)).alias("shards"))
+            found = staged(_search(together, least, shard_rows, by_graph=False), "vector-links")
+            links = found.groupBy("node").agg(F.sum("links").alias("links"))
+            break
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     joined = rows.drop("embedding").join(links, "node", "left").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = joined.groupBy("component").agg(F.min(id_column).alias("component_id")).hint("rebalance")

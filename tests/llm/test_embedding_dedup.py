@@ -28,3 +28,13 @@ def test_links_match_brute_force(spark, shard_rows):
     assert links[0] == 1
     assert all(r["n_links"] == 0 and r["component_id"] == r["vec_id"] and r["kept"] for r in got if r["vec_id"] >= 1000)
     assert near_duplicate_vectors(vectors.where("false")).count() == 0
+
+
+@pytest.mark.parametrize(("shard_rows", "recall"), [(2_000, 0), (100, 0.95)])  # by the graph alone, and in shards that part the crowds
+def test_links_between_two_crowds(spark, shard_rows, recall):
+    rng = np.random.default_rng(7)
+    middle, aside = np.eye(16)[:2]
+    crowds = [middle + side * aside + rng.normal(size=(100, 16)) * 0.003 for side in (-0.12, 0.12)]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate(crowds))], "vec_id long, embedding array<double>")
+    got = near_duplicate_vectors(vectors, shard_rows=shard_rows, recall=recall).collect()
+    assert {(r["n_links"], r["component_id"]) for r in got} == {(199, 0)}
