@@ -5,13 +5,16 @@
 2. *Graph.*  In each block, a vector keeps near neighbours that no kept neighbour
    already covers (robust pruning).  The lists that a vector has from several
    blocks are united.
-3. *Search.*  Every vector searches the blocks of its shards: greedily from the
-   medoids of the block's connected parts (and from its own place), then onward through everything in range.
+3. *Search.*  Every vector searches its own blocks: greedily from the medoids of the
+   block's connected parts and from its own place, then onward through everything in range.
+   In the other blocks of its shards it has no edges, and a greedy search would lose
+   pairs, so it is compared with all of their vectors.
    A vector is crowded if its nearest CANDIDATES are all in range: edges may not lead out of such a group, so a
    search that meets a crowded vector is compared with its whole block instead.
    Each pair is verified in double precision and counted in one block only.
-4. *Audit.*  The links of a sample are compared with those of a full scan.  While
-   too few are found, everything is repeated with more overlap, and at last, when
+4. *Audit.*  The links of sampled vectors are compared with those of a full scan.
+   Every vector counts alike, and small and large groups are judged apart, so a large
+   group can't hide lost pairs.  While too few links are found, everything is repeated with more overlap, and at last, when
    that would cost as much, by comparing all vectors block by block.
 
 Tasks hold a block of vectors and a block of queries.  They return one row per
@@ -37,8 +40,12 @@ BEAM = 8
 ALPHA = 1.2
 #: Vectors of a task that search together.
 QUERIES = 128
-#: Vectors that fit the centroids, and vectors whose links are audited, at most.
-SAMPLE_ROWS, AUDIT_ROWS, CENTROIDS = 10_000, 200, 2_048
+#: Vectors that fit the centroids, and centroids, at most.
+SAMPLE_ROWS, CENTROIDS = 10_000, 2_048
+#: The audit scans this many vectors at a time, until it has enough with links in small and in large groups, or has made all scans.
+AUDIT_ROWS, AUDIT_LINKED, AUDIT_SCANS = 2_000, 200, 10
+#: Links of a vector from which its group is a large one.
+LARGE_GROUP = 10
 
 
 def unit_rows(vectors: pd.Series | list) -> np.ndarray:
@@ -103,12 +110,12 @@ def medoids(x: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
 
 
 def range_search(
-    queries: np.ndarray, x: np.ndarray, neighbours: np.ndarray, crowded: np.ndarray, least: float, home: np.ndarray | None
+    queries: np.ndarray, x: np.ndarray, neighbours: np.ndarray, crowded: np.ndarray, least: float, home: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, row of ``x``) with a cosine of ``least`` or more that the graph leads to.
 
     A query that comes upon a crowded row in range is compared with all rows.
-    ``home`` has the queries' own rows, if they are in ``x``: the search also sets out from there.
+    ``home`` has the queries' own rows in ``x``: the search also sets out from there.
     """
     starts = medoids(x, neighbours)
     seen = np.zeros((len(queries), len(x)), bool)
@@ -127,8 +134,7 @@ def range_search(
             break
         beam, value = np.take_along_axis(around, top, 1), best
     seen[rows, beam] = True
-    if home is not None:
-        seen[rows[:, 0], home] = True
+    seen[rows[:, 0], home] = True
     query, place = np.nonzero(seen)
     # in range, edges lead both ways: a vector may be on no other's list
     source, target = np.repeat(np.arange(len(x)), neighbours.shape[1]), neighbours.ravel()
@@ -205,11 +211,11 @@ def _search(placed: DataFrame, least: float, shard_rows: int, by_graph: bool = T
             at = at[known[at] == near][:2 * DEGREE]
             neighbours[i, :len(at)] = at
         links, edges = np.zeros(asking.sum(), int), []
-        home = np.searchsorted(known, nodes[held]) if key[1] == key[2] else None
+        home = np.searchsorted(known, nodes[held])
         for first in range(0, len(links), QUERIES):
             part = slice(first, first + QUERIES)
-            if by_graph:
-                query, found = range_search(x[asking][part], own, neighbours, crowded, least, None if home is None else home[part])
+            if by_graph and key[1] == key[2]:
+                query, found = range_search(x[asking][part], own, neighbours, crowded, least, home[part])
             else:
                 query, found = np.nonzero(x[asking][part] @ own.T >= least)
             # a pair that shares several shards counts in the first of them
@@ -223,20 +229,49 @@ def _search(placed: DataFrame, least: float, shard_rows: int, by_graph: bool = T
     return tasks.groupBy("shard", "block", "asking").applyInPandas(search, "node long, links long, root long")
 
 
-def _audited(valid: DataFrame, links: DataFrame, least: float) -> float:
-    """Share of the links of a sample of vectors that the search found, by a scan of all vectors."""
-    sample = valid.orderBy(F.xxhash64("node")).limit(AUDIT_ROWS).select("node", "embedding").toPandas()
-    asked = valid.sparkSession.sparkContext.broadcast((sample["node"].to_numpy(), unit_rows(sample["embedding"])))
+def _true_links(valid: DataFrame, asked: DataFrame, least: float) -> pd.DataFrame:
+    """``node`` and ``true``, its number of links by a scan of all vectors, of the ``asked`` vectors that have any."""
+    sample = asked.select("node", "embedding").toPandas()
+    if sample.empty:
+        return pd.DataFrame({"node": np.zeros(0, int), "true": np.zeros(0, int)})
+    shared = valid.sparkSession.sparkContext.broadcast((sample["node"].to_numpy(), unit_rows(sample["embedding"])))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        nodes, x = shared.value
+        true = np.zeros(len(nodes), int)
         for batch in batches:
-            near = asked.value[1] @ unit_rows(batch["embedding"]).T >= least
-            own = asked.value[0][:, None] == batch["node"].to_numpy()
-            yield pd.DataFrame({"node": asked.value[0], "true": (near & ~own).sum(1)})
+            for first in range(0, len(batch), 1024):
+                part = batch.iloc[first:first + 1024]
+                near = x @ unit_rows(part["embedding"]).T >= least
+                true += (near & (nodes[:, None] != part["node"].to_numpy())).sum(1)
+        yield pd.DataFrame({"node": nodes, "true": true})[true > 0]
+
+    counts = valid.select("node", "embedding").mapInPandas(scan, "node long, true long")
+    return counts.groupBy("node").agg(F.sum("true").alias("true")).toPandas()
+
+
+def _audit_sample(valid: DataFrame, rows: int, least: float) -> pd.DataFrame:
+    """``node`` and ``true`` number of links of sampled vectors with links."""
+    parts, found = -(-rows // AUDIT_ROWS), []
+    for part in range(min(parts, AUDIT_SCANS)):
+        found.append(_true_links(valid, valid.where(F.pmod(F.xxhash64("node", F.lit(2)), F.lit(parts)) == part), least))
+        large = np.concatenate([f["true"] for f in found]) >= LARGE_GROUP
+        if min(large.sum(), (~large).sum()) >= AUDIT_LINKED:
+            break
+    else:
+        if not len(large) and parts > AUDIT_SCANS:
+            warnings.warn(f"none of {AUDIT_SCANS * AUDIT_ROWS} sampled vectors has a link, so the share of links found is not known", stacklevel=3)
+    return pd.concat(found)
+
 
-    true = valid.select("node", "embedding").mapInPandas(scan, "node long, true long").groupBy("node").agg(F.sum("true").alias("true"))
-    total = true.join(links, "node", "left").agg(F.sum("true"), F.sum(F.least("true", F.coalesce("links", F.lit(0))))).first()
-    return total[1] / total[0] if total[0] else 1.0
+def _audited(sample: pd.DataFrame, links: DataFrame) -> dict[str, float]:
+    """Mean share of a sampled vector's links that the search found, for small and large groups, if the sample has them."""
+    if sample.empty:
+        return {}
+    asked = links.sparkSession.createDataFrame(sample[["node"]])
+    found = links.join(F.broadcast(asked), "node", "left_semi").toPandas().set_index("node")["links"]
+    share = np.minimum(1, found.reindex(sample["node"], fill_value=0).to_numpy() / sample["true"].to_numpy())
+    return pd.Series(share).groupby(np.where(sample["true"] >= LARGE_GROUP, "large", "small")).mean().to_dict()
 
 
 def near_duplicate_vectors(
@@ -260,7 +295,7 @@ def near_duplicate_vectors(
     sample = valid.orderBy(F.xxhash64("node", F.lit(1))).limit(SAMPLE_ROWS).select("embedding").toPandas()
     k = int(min(CENTROIDS, len(sample), 1 + 2 * usual["count"] // shard_rows))
     middle = rows.sparkSession.sparkContext.broadcast(centroids(unit_rows(sample["embedding"]), k))
-    overlap = min(2, k)
+    audit, overlap = _audit_sample(valid, usual["count"], least), min(2, k)
     while True:
 
         def place(batches: Iterator[pd.DataFrame], overlap: int = overlap) -> Iterator[pd.DataFrame]:
@@ -273,10 +308,11 @@ def near_duplicate_vectors(
         placed = staged(valid.select("node", "embedding").mapInPandas(place, f"node long, embedding {element}, shards array<int>"), "vector-shards")
         found = staged(_search(placed, least, shard_rows), "vector-links")
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        reached = _audited(valid, links, least)
-        if reached >= recall:
+        reached = _audited(audit, links)
+        if all(share >= recall for share in reached.values()):
             break
-        warnings.warn(f"found {reached:.1%} of the links with {overlap} shards per vector; searching again with more", stacklevel=2)
+        shares = " and ".join(f"{share:.1%} of a vector's links in {size} groups" for size, share in reached.items())
+        warnings.warn(f"found {shares} with {overlap} shards per vector; searching again with more", stacklevel=2)
         overlap *= 2
         if overlap**2 >= k:  # so many shards per vector cost as much as comparing all vectors
             together = valid.select("node", "embedding", F.array(F.lit(0)).alias("shards"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from corvid.llm import embedding_dedup
 from corvid.llm.embedding_dedup import near_duplicate_vectors
 
 
@@ -38,3 +39,18 @@ def test_links_between_two_crowds(spark, shard_rows, recall):
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate(crowds))], "vec_id long, embedding array<double>")
     got = near_duplicate_vectors(vectors, shard_rows=shard_rows, recall=recall).collect()
     assert {(r["n_links"], r["component_id"]) for r in got} == {(199, 0)}
+
+
+def test_a_large_group_does_not_hide_lost_pairs(spark, monkeypatch):
+    rng, search = np.random.default_rng(8), embedding_dedup._search
+    x = np.repeat(rng.normal(size=(31, 16)), [100] + [2] * 30, axis=0)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+
+    def without_pairs(*args, by_graph=True):
+        found = search(*args, by_graph=by_graph)
+        return found.where("links > 1") if by_graph else found
+
+    monkeypatch.setattr(embedding_dedup, "_search", without_pairs)
+    with pytest.warns(UserWarning, match="0.0% of a vector's links in small groups"):
+        got = near_duplicate_vectors(vectors).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {i: (99, 0) if i < 100 else (1, i - i % 2) for i in range(160)}
