@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -260,7 +261,7 @@ def _audit_sample(valid: DataFrame, rows: int, least: float) -> pd.DataFrame:
             break
     else:
         if not len(large) and parts > AUDIT_SCANS:
-            warnings.warn(f"none of {AUDIT_SCANS * AUDIT_ROWS} sampled vectors has a link, so the share of links found is not known", stacklevel=3)
+            warnings.warn(f"none of {AUDIT_SCANS * AUDIT_ROWS} sampled vectors has a link, so the share of links found is not known", stacklevel=4)
     return pd.concat(found)
 
 
@@ -274,28 +275,12 @@ def _audited(sample: pd.DataFrame, links: DataFrame) -> dict[str, float]:
     return pd.Series(share).groupby(np.where(sample["true"] >= LARGE_GROUP, "large", "small")).mean().to_dict()
 
 
-def near_duplicate_vectors(
-    vectors: DataFrame, least: float = 0.95, recall: float = 0.95, shard_rows: int = 2_000, id_column: str = "vec_id", vector_column: str = "embedding"
-) -> DataFrame:
-    """One row per vector: its id, ``n_links`` (others with a cosine of ``least`` or more), ``component_id`` and ``kept``.
-
-    ``component_id`` is the smallest id reachable over links, ``kept`` marks the row
-    that has it.  Null, empty and zero vectors, those with null or non-finite parts,
-    and those not as long as most link with nothing.  Repeated rows are vectors of their own.
-    An empty table gives an empty one.
-    """
-    rows = staged(vectors.select(id_column, F.col(vector_column).alias("embedding")).withColumn("node", F.monotonically_increasing_id()), "vectors")
-    finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    sound = rows.where(finite & F.exists("embedding", lambda v: v != 0))
-    usual = sound.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = rows.select(id_column, F.lit(0).cast("long").alias("n_links"), F.col(id_column).alias("component_id"), F.lit(True).alias("kept"))
-    if usual is None:
-        return alone
-    valid = sound.where(F.size("embedding") == usual["size"])
+def _linked(valid: DataFrame, count: int, least: float, recall: float, shard_rows: int) -> DataFrame:
+    """What the search finds among ``count`` vectors of one length, repeated until the audit is content."""
     sample = valid.orderBy(F.xxhash64("node", F.lit(1))).limit(SAMPLE_ROWS).select("embedding").toPandas()
-    k = int(min(CENTROIDS, len(sample), 1 + 2 * usual["count"] // shard_rows))
-    middle = rows.sparkSession.sparkContext.broadcast(centroids(unit_rows(sample["embedding"]), k))
-    audit, overlap = _audit_sample(valid, usual["count"], least), min(2, k)
+    k = int(min(CENTROIDS, len(sample), 1 + 2 * count // shard_rows))
+    middle = valid.sparkSession.sparkContext.broadcast(centroids(unit_rows(sample["embedding"]), k))
+    audit, overlap = _audit_sample(valid, count, least), min(2, k)
     while True:
 
         def place(batches: Iterator[pd.DataFrame], overlap: int = overlap) -> Iterator[pd.DataFrame]:
@@ -310,15 +295,36 @@ def near_duplicate_vectors(
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         reached = _audited(audit, links)
         if all(share >= recall for share in reached.values()):
-            break
+            return found
         shares = " and ".join(f"{share:.1%} of a vector's links in {size} groups" for size, share in reached.items())
-        warnings.warn(f"found {shares} with {overlap} shards per vector; searching again with more", stacklevel=2)
+        warnings.warn(f"found {shares} with {overlap} shards per vector; searching again with more", stacklevel=3)
         overlap *= 2
         if overlap**2 >= k:  # so many shards per vector cost as much as comparing all vectors
             together = valid.select("node", "embedding", F.array(F.lit(0)).alias("shards"))
-            found = staged(_search(together, least, shard_rows, by_graph=False), "vector-links")
-            links = found.groupBy("node").agg(F.sum("links").alias("links"))
-            break
+            return staged(_search(together, least, shard_rows, by_graph=False), "vector-links")
+
+
+def near_duplicate_vectors(
+    vectors: DataFrame, least: float = 0.95, recall: float = 0.95, shard_rows: int = 2_000, id_column: str = "vec_id", vector_column: str = "embedding"
+) -> DataFrame:
+    """One row per vector: its id, ``n_links`` (others with a cosine of ``least`` or more), ``component_id`` and ``kept``.
+
+    ``component_id`` is the smallest id reachable over links, ``kept`` marks the row
+    that has it.  Vectors link with others of their length.  Null, empty and zero vectors
+    and those with null or non-finite parts link with nothing.  Repeated rows are vectors
+    of their own.  An empty table gives an empty one.
+    """
+    rows = staged(vectors.select(id_column, F.col(vector_column).alias("embedding")).withColumn("node", F.monotonically_increasing_id()), "vectors")
+    finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    sound = rows.where(finite & F.exists("embedding", lambda v: v != 0))
+    lengths = sound.groupBy(F.size("embedding").alias("size")).count().where("count > 1").orderBy("size").collect()
+    alone = rows.select(id_column, F.lit(0).cast("long").alias("n_links"), F.col(id_column).alias("component_id"), F.lit(True).alias("kept"))
+    if not lengths:
+        return alone
+    found = reduce(DataFrame.unionByName, [
+        _linked(sound.where(F.size("embedding") == r["size"]), r["count"], least, recall, shard_rows) for r in lengths
+    ])
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     joined = rows.drop("embedding").join(links, "node", "left").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = joined.groupBy("component").agg(F.min(id_column).alias("component_id")).hint("rebalance")

@@ -54,3 +54,9 @@ def test_a_large_group_does_not_hide_lost_pairs(spark, monkeypatch):
     with pytest.warns(UserWarning, match="0.0% of a vector's links in small groups"):
         got = near_duplicate_vectors(vectors).collect()
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {i: (99, 0) if i < 100 else (1, i - i % 2) for i in range(160)}
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, v) for i, v in enumerate([[1.0, 2.0, 3.0]] * 3 + [[2.0, 1.0]] * 2 + [[5.0]])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
