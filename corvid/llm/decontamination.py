@@ -30,7 +30,7 @@ RESULT = ["n_words", "n_hit", "items", "contaminated"]
 class WindowTable:
     """Benchmark windows by fingerprint, with the items that hold them."""
 
-    def __init__(self, items: list[tuple[str, bytes]], window_words: int):
+    def __init__(self, items: list[tuple[str | None, bytes]], window_words: int):
         self.items_of: dict[bytes, set[str]] = defaultdict(set)
         found: dict[int, set[int]] = defaultdict(set)
         for item, text in items:
@@ -38,7 +38,7 @@ class WindowTable:
             length = min(window_words, len(group.starts))
             if length:
                 for i, h in enumerate(Spans(group.fingerprints()).all_of_length(length).tolist()):
-                    self.items_of[_window(group, i, length)].add(item)
+                    self.items_of[_window(group, i, length)].update([item] if item is not None else [])
                     found[length].add(h)
         self.fingerprints = {n: np.array(sorted(h), np.uint64) for n, h in found.items()}
         self.filters = {n: np.zeros(1 << _FILTER_BITS, bool) for n in found}
@@ -54,7 +54,7 @@ class WindowTable:
             place = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
             at = at[(known[place] == hashes[at]) & (text_of[at] == text_of[at + length - 1])]
             for i in at.tolist():
-                if items := self.items_of.get(_window(group, i, length)):
+                if (items := self.items_of.get(_window(group, i, length))) is not None:
                     yield int(text_of[i]), i, i + length, items
 
 
@@ -109,12 +109,13 @@ def remove_benchmark_passages(
     window, one without words none.  Words are runs of letters, digits and
     characters outside ASCII, without regard to the case of A-Z.  ``n_words`` and
     ``n_hit`` count a document's words and those in a window, ``items`` lists the
-    items found, in order, and ``contaminated`` tells whether there are any (columns
-    of these names are replaced).  To remove whole documents, filter on it.  Null
+    items found, in order, and ``contaminated`` tells whether any word was hit (columns
+    of these names are replaced).  Passages of an item without an id are removed and
+    counted too, but not listed.  To remove whole documents, filter on it.  Null
     texts have no words and stay null.  Empty tables and repeated rows are fine.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text"))
-    items = items.where("item_id is not null and text is not null")
+    items = items.where("text is not null")
     # a window needs two bytes at least, so half of the bytes bound their number
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // (2 * table_windows)

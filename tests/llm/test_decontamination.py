@@ -52,3 +52,12 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id string, text string")
     assert remove_benchmark_passages(docs, none).first()["n_words"] == 2
     assert remove_benchmark_passages(docs.where("false"), none).count() == 0
+
+
+def test_passages_of_items_without_id_are_removed(spark):
+    docs = spark.createDataFrame([(1, "so one two three end"), (2, "so four five end")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "One two three"), ("q", "four five")], "item_id string, text string")
+    got = {r["doc_id"]: r for r in remove_benchmark_passages(docs, benchmark).collect()}
+    assert [(got[i]["text"], got[i]["n_hit"], got[i]["items"], got[i]["contaminated"]) for i in (1, 2)] == [
+        ("so  end", 3, [], True), ("so  end", 2, ["q"], True)
+    ]
