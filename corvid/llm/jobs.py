@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from corvid.llm.bpe import decode_ids, encode_texts
 from corvid.llm.decontamination import remove_benchmark_passages
 from corvid.llm.embedding_dedup import near_duplicate_vectors
+from corvid.llm.fill_middle import fill_in_middle, output_sha256, restored_sha256
 from corvid.llm.html_text import extract_text
 from corvid.llm.labelled import fold, labelled_texts
 from corvid.llm.language_tags import fit_languages, tag_languages
+from corvid.llm.packing import pack_sequences
 from corvid.llm.passage_dedup import remove_repeated_passages
 from corvid.llm.quality import fit_quality, score_quality
 from corvid.llm.simhash import near_duplicate_groups
 from corvid.llm.suffix_dedup import remove_repeated_strings
 from corvid.llm.toxicity import fit_toxicity, score_toxicity
+from corvid.llm.whitening import whitened_components
 from corvid.sources.readers import read_table
 
 #: Labelled texts that a classifier and the language tagger are fitted on, at most.
@@ -100,3 +103,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_languages(labelled_texts(docs, docs.where(~held_out), "lang", LANGUAGE_ROWS))
     tagged = tag_languages(docs.select("doc_id", "text"), model)
     return tagged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per piece of a document: its place in the training sequences of 1024 tokens, and a checksum of its token ids."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    return pack_sequences(encoded, end_id=0, capacity=1024).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector and component: the vector's value there, scaled to unit variance over all vectors."""
+    found = whitened_components(read_table(spark, data_dir, "embeddings"), components=32)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how it was rearranged for fill-in-the-middle training, and digests of the result and its inverse."""
+    filled = fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return filled.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        output_sha256(F.col("output")).alias("output_sha256"),
+        restored_sha256(F.col("output"), F.col("form")).alias("restored_sha256"),
+    )

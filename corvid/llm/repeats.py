@@ -29,10 +29,10 @@ NO_RANGES = (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
 NO_SPANS = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back, which cuts its lineage."""
     path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
