@@ -7,6 +7,9 @@ overlap, they agree from there on: that is where the chunks are stitched.  The
 pieces between the stitches are then encoded in parallel and their ids joined.  A
 text whose chunks don't meet in some overlap (one endless word, say) is encoded in
 one piece.  Decoding concatenates the bytes of the ids.
+
+Encoding can also return the decoded bytes, so that a check of the round trip
+needs no second pass.
 """
 
 from __future__ import annotations
@@ -24,22 +27,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from corvid.llm.batches import slices
-from corvid.llm.repeats import staged
+from corvid.llm.repeats import staged, unused_name
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 IDS = np.dtype("<u4")
+#: Long white space (by the Unicode property) is encoded apart: the pattern's look-ahead would need a stack as deep as the run.
+LONG_SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+WHOLE = r"[\s\S]+"
 #: As far as the longest fixed alternative of the pattern, a cut text may split differently than the whole.
 _UNSURE = 3
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={})
 
 
-def _encoded(text: str, encoding: tiktoken.Encoding) -> bytes:
-    return np.array(encoding.encode_ordinary(text), IDS).tobytes()
+def _encoded(text: str, ranks: bytes) -> list[int]:
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))  # the last one belongs to what follows
+        ids += _encoding(ranks).encode_ordinary(text[done:run.start()])
+        ids += _encoding(ranks, WHOLE).encode_ordinary(text[run.start():end])
+        done = end
+    return ids + _encoding(ranks).encode_ordinary(text[done:])
 
 
 def stitch_places(chunk: str, is_last: bool) -> list[int]:
@@ -91,42 +103,47 @@ def _pieces(long: DataFrame, chunk: int, overlap: int) -> DataFrame:
 
 
 def encode_texts(
-    docs: DataFrame, ranks_file: str, text_column: str = "text", chunk: int = 1 << 16, overlap: int = 1 << 10
+    docs: DataFrame, ranks_file: str, text_column: str = "text", chunk: int = 1 << 16, overlap: int = 1 << 10,
+    decoded: str | None = None,
 ) -> DataFrame:
     """``docs`` with its text replaced by ``ids`` (binary: 32-bit little-endian token ids) and their number ``n_tokens``.
 
     ``ranks_file`` lists base64 tokens and ranks; the driver reads it.  There are no
     special tokens.  Texts of more than ``chunk`` characters are encoded in chunks.
+    ``decoded`` names a binary column for the bytes that the ids decode to.
     A null or empty text has no tokens.  Columns named like the new ones are
     replaced; repeated rows stay, and an empty table gives an empty one.
     """
     with open(ranks_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
-    kept = docs.drop(*{"ids", "n_tokens"} - {text_column})
+    kept = docs.drop(*{"ids", "n_tokens", decoded} - {text_column, None})
     others = [f for f in kept.schema if f.name != text_column]
+    new = ["ids", decoded] if decoded else ["ids"]
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
+    def encode(batches: Iterator[pa.RecordBatch], column: str = text_column, new: list[str] = new) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids = [_encoded(t.as_py() or "", encoding) for t in batch.column(text_column)]
-            yield batch.drop_columns([text_column]).append_column("ids", pa.array(ids, pa.binary()))
+            ids = [_encoded(t.as_py() or "", ranks.value) for t in batch.column(column)]
+            rest = batch.drop_columns([column]).append_column("ids", pa.array([np.array(i, IDS).tobytes() for i in ids], pa.binary()))
+            for name in new[1:]:
+                rest = rest.append_column(name, pa.array(map(_encoding(ranks.value).decode_bytes, ids), pa.binary()))
+            yield rest
 
     is_long = F.coalesce(F.char_length(text_column), F.lit(0)) > chunk
-    short = kept.where(~is_long).mapInArrow(encode, StructType([*others, StructField("ids", BinaryType())]))
-    long = staged(kept.where(is_long).withColumn("_row", F.monotonically_increasing_id()), "long-texts")
-    pieces = _pieces(long.select("_row", F.col(text_column).alias("text")), chunk, overlap)
-    if text_column != "text":
-        pieces = pieces.withColumnRenamed("text", text_column)
-    encoded = pieces.mapInArrow(encode, "_row long, part long, ids binary")
+    short = kept.where(~is_long).mapInArrow(encode, StructType([*others, *(StructField(c, BinaryType()) for c in new)]))
+    key = unused_name(kept, "_row")
+    long = staged(kept.where(is_long).withColumn(key, F.monotonically_increasing_id()), "long-texts")
+    pieces = _pieces(long.select(F.col(key).alias("_row"), F.col(text_column).alias("text")), chunk, overlap)
+    encoded = pieces.mapInArrow(lambda batches: encode(batches, "text", ["ids"]), "_row long, part long, ids binary")
     joined = encoded.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("part", "ids"))).alias("parts"))
-    whole = joined.select("_row", F.unhex(F.array_join(F.transform("parts.ids", F.hex), "")).alias("ids"))
-    return short.unionByName(long.drop(text_column).join(whole, "_row").drop("_row")).withColumn(
+    whole = joined.select(F.col("_row").alias(key), F.unhex(F.array_join(F.transform("parts.ids", F.hex), "")).alias("ids"))
+    long = long.drop(text_column).join(whole, key).drop(key)
+    return short.unionByName(decode_ids(long, ranks_file, decoded) if decoded else long).withColumn(
         "n_tokens", (F.octet_length("ids") / IDS.itemsize).cast("long")
     )
 
 
 def decode_ids(encoded: DataFrame, ranks_file: str, into: str = "decoded") -> DataFrame:
-    """``encoded`` with its ``ids`` replaced by the bytes they stand for, in the binary column ``into``; null is empty."""
+    """``encoded`` with the bytes that its ``ids`` stand for in the binary column ``into``; null is empty."""
     with open(ranks_file, "rb") as file:
         ranks = encoded.sparkSession.sparkContext.broadcast(file.read())
     kept = encoded.drop(into)
@@ -135,7 +152,6 @@ def decode_ids(encoded: DataFrame, ranks_file: str, into: str = "decoded") -> Da
         encoding = _encoding(ranks.value)
         for batch in slices(batches):
             texts = [encoding.decode_bytes(np.frombuffer(i.as_py() or b"", IDS).tolist()) for i in batch.column("ids")]
-            yield batch.drop_columns(["ids"]).append_column(into, pa.array(texts, pa.binary()))
+            yield batch.append_column(into, pa.array(texts, pa.binary()))
 
-    others = [f for f in kept.schema if f.name != "ids"]
-    return kept.mapInArrow(decode, StructType([*others, StructField(into, BinaryType())]))
+    return kept.mapInArrow(decode, StructType([*kept.schema, StructField(into, BinaryType())]))

@@ -4,7 +4,8 @@ The benchmark's windows are normalised (A-Z in lower case, only words count) and
 sent to all executors as a table of fingerprints.  Every window of every document
 is looked up; hits are verified against the words themselves.  The table holds at
 most ``table_windows`` windows: a larger benchmark is taken in several tables, one
-pass over the documents each, with the same result.
+pass over the documents each, with the same result.  The hits of a pass are written
+before the next one, so a task holds one table at a time.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from corvid.llm.batches import WordGroup, byte_set, slices, text_groups
+from corvid.llm.repeats import staged, unused_name
 from corvid.llm.rolling import Spans
 
 #: Digits, lower-case letters and everything outside ASCII.
@@ -63,26 +66,21 @@ def _window(group: WordGroup, first: int, length: int) -> bytes:
     return b" ".join(group.data[s:e].tobytes() for s, e in bounds)
 
 
-def _mark(docs: DataFrame, table: WindowTable, text_column: str) -> DataFrame:
-    """Add this table's hits to the ``_edges`` (first and end word of hit runs, in turn) and ``items`` of each document."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-
-    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            edges, items = batch.column("_edges").to_pylist(), batch.column("items").to_pylist()
-            counts = np.zeros(len(edges), np.int64)
-            for offset, texts in text_groups(batch.column(text_column)):
-                group = WordGroup(texts, IN_WORD, lower=True)
-                counts[offset:offset + len(group)] = group.words_per_text()
-                for text, first, end, found in shared.value.hits(group):
-                    base = int(group.first_word[text])
-                    edges[offset + text] += [first - base, end - base]
-                    items[offset + text] = sorted({*items[offset + text], *found})
-            columns = {name: batch.column(name) for name in batch.schema.names}
-            columns |= {"n_words": pa.array(counts), "_edges": pa.array(edges, pa.list_(pa.int64())), "items": pa.array(items, pa.list_(pa.string()))}
-            yield pa.record_batch(columns)
-
-    return docs.mapInArrow(marked, docs.schema)
+def _marked(batches: Iterator[pa.RecordBatch], table: WindowTable, text_column: str, edge_column: str) -> Iterator[pa.RecordBatch]:
+    """Add this table's hits to the edges (first and end word of hit runs, in turn) and ``items`` of each document."""
+    for batch in slices(batches):
+        edges, items = batch.column(edge_column).to_pylist(), batch.column("items").to_pylist()
+        counts = np.zeros(len(edges), np.int64)
+        for offset, texts in text_groups(batch.column(text_column)):
+            group = WordGroup(texts, IN_WORD, lower=True)
+            counts[offset:offset + len(group)] = group.words_per_text()
+            for text, first, end, found in table.hits(group):
+                base = int(group.first_word[text])
+                edges[offset + text] += [first - base, end - base]
+                items[offset + text] = sorted({*items[offset + text], *found})
+        columns = {name: batch.column(name) for name in batch.schema.names}
+        columns |= {"n_words": pa.array(counts), edge_column: pa.array(edges, pa.list_(pa.int64())), "items": pa.array(items, pa.list_(pa.string()))}
+        yield pa.record_batch(columns)
 
 
 def _cut(text: bytes, edges: list[int]) -> tuple[bytes, int]:
@@ -121,12 +119,21 @@ def remove_benchmark_passages(
     parts = 1 + size // (2 * table_windows)
     kept = docs.drop(*RESULT)
     long_array, no_items = ArrayType(LongType()), ArrayType(StringType())
+    edge_column = unused_name(kept, "_edges")
     marked = kept.withColumns({
-        "n_words": F.lit(0).cast("long"), "_edges": F.array().cast(long_array), "items": F.array().cast(no_items)
+        "n_words": F.lit(0).cast("long"), edge_column: F.array().cast(long_array), "items": F.array().cast(no_items)
     })
-    for part in range(parts):
+
+    def table(part: int) -> Broadcast[WindowTable]:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        marked = _mark(marked, WindowTable([(r[0], bytes(r[1])) for r in own.toLocalIterator()], window_words), text_column)
+        found = WindowTable([(r[0], bytes(r[1])) for r in own.toLocalIterator()], window_words)
+        return docs.sparkSession.sparkContext.broadcast(found)
+
+    for part in range(parts - 1):
+        early = table(part)
+        marked = staged(marked.mapInArrow(lambda b: _marked(b, early.value, text_column, edge_column), marked.schema), "benchmark-hits")
+        early.unpersist()
+    last = table(parts - 1)
 
     result = StructType([
         *kept.schema, StructField("n_words", LongType()), StructField("n_hit", LongType()),
@@ -134,10 +141,10 @@ def remove_benchmark_passages(
     ])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in _marked(batches, last.value, text_column, edge_column):
             texts, hits = batch.column(text_column), np.zeros(len(batch), np.int64)
             columns = {f.name: batch.column(f.name) for f in result if f.name in batch.schema.names}
-            edges = batch.column("_edges").to_pylist()
+            edges = batch.column(edge_column).to_pylist()
             if any(edges):
                 texts = texts.to_pylist()
                 for i, own in enumerate(edges):

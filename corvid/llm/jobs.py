@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.bpe import decode_ids, encode_texts
+from corvid.llm.bpe import encode_texts
 from corvid.llm.decontamination import remove_benchmark_passages
 from corvid.llm.embedding_dedup import near_duplicate_vectors
 from corvid.llm.fill_middle import fill_in_middle, output_sha256, restored_sha256
@@ -87,9 +87,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: the number and digest of its token ids, and the digest of the bytes they decode to."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    hashed = encoded.withColumn("ids_sha256", F.sha2("ids", 256))
-    return decode_ids(hashed, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks, decoded="decoded")
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from corvid.llm.batches import slices
 from corvid.llm.repeats import (
     NO_RANGES, NO_SPANS, RANGES, SPANS, anchored_runs, blocks, by_row, context_fingerprints, covered, judged_ranges,
-    record_batch, repeated_spans, shared_ranges, staged,
+    record_batch, repeated_spans, shared_ranges, staged, unused_name,
 )
 from corvid.llm.rolling import Spans, word_bounds, word_fingerprints
 
@@ -73,8 +73,10 @@ def remove_repeated_passages(
     Repeated rows are separate documents, so their shared passages go.  A null text
     has no words and comes back as an empty text; an empty table gives an empty one.
     """
-    keyed = docs.drop("n_words", "n_removed").withColumn("_row", F.xxhash64(id_column, text_column))
-    texts = keyed.select(F.col("_row").alias("row"), F.col(text_column).cast("binary").alias("text"))
+    kept = docs.drop("n_words", "n_removed")
+    key, listed = unused_name(kept, "_row"), unused_name(kept, "_ranges")
+    keyed = kept.withColumn(key, F.xxhash64(id_column, text_column))
+    texts = keyed.select(F.col(key).alias("row"), F.col(text_column).cast("binary").alias("text"))
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +92,7 @@ def remove_repeated_passages(
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [NO_SPANS]
-            for row, text, ranges in zip(*(batch.column(c) for c in ("_row", text_column, "ranges"))):
+            for row, text, ranges in zip(*(batch.column(c) for c in (key, text_column, listed))):
                 spans = Spans(_words(text.as_py().encode()))
                 for r in ranges.as_py():
                     first = np.arange(r["first"], r["last"] + 1)
@@ -98,13 +100,13 @@ def remove_repeated_passages(
                     out.append((span, np.full(len(first), row.as_py()), first, np.full(len(first), r["unsure"])))
             yield record_batch(out, "span row first unsure")
 
-    result = StructType([*keyed.drop("_row").schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
+    result = StructType([*kept.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             done = [
                 _without((text.as_py() or "").encode(), min_words, [(r["first"], r["last"]) for r in ranges or ()], keep_layout)
-                for text, ranges in zip(batch.column(text_column), batch.column("ranges").to_pylist())
+                for text, ranges in zip(batch.column(text_column), batch.column(listed).to_pylist())
             ]
             columns = {f.name: batch.column(f.name) for f in result[:-2]}
             columns[text_column] = pa.array([t for t, *_ in done], pa.binary()).cast(batch.schema.field(text_column).type)
@@ -112,6 +114,6 @@ def remove_repeated_passages(
             yield pa.record_batch(columns)
 
     runs = judged_ranges(staged(shared_ranges(texts.mapInArrow(seeds, RANGES)), "shared-anchors"))
-    extended = keyed.join(by_row(runs.where("unsure or partner"), "unsure"), "_row").mapInArrow(windows, SPANS)
+    extended = keyed.join(by_row(runs.where("unsure or partner"), key, listed, "unsure"), key).mapInArrow(windows, SPANS)
     found = runs.where("repeated").select("row", "first", "last").unionByName(repeated_spans(extended))
-    return keyed.join(by_row(found), "_row", "left").mapInArrow(remove, result)
+    return keyed.join(by_row(found, key, listed), key, "left").mapInArrow(remove, result)

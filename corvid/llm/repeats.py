@@ -36,6 +36,14 @@ def staged(df: DataFrame, name: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def blocks(values: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
     """Pieces of a long text such that every span of ``length`` lies in exactly one of them."""
     for start in range(0, len(values) - length + 1, BLOCK):
@@ -107,10 +115,13 @@ def repeated_spans(spans: DataFrame) -> DataFrame:
     return spans.where("unsure").join(counts, "span").select("row", "first", F.col("first").alias("last"))
 
 
-def by_row(ranges: DataFrame, *columns: str) -> DataFrame:
-    """All ranges of one text (key ``_row``) as one list, whose size that text bounds."""
-    listed = F.collect_list(F.struct("first", "last", *columns)).alias("ranges")
-    return ranges.groupBy(F.col("row").alias("_row")).agg(listed)
+def by_row(ranges: DataFrame, key: str, into: str, *columns: str) -> DataFrame:
+    """All ranges of one text (its ``key``) as one list, whose size that text bounds.
+
+    Rows that are equal in id and text share a key and have equal ranges, each listed once.
+    """
+    listed = F.collect_set(F.struct("first", "last", *columns)).alias(into)
+    return ranges.groupBy(F.col("row").alias(key)).agg(listed)
 
 
 def record_batch(columns: list[tuple], names: str) -> pa.RecordBatch:

@@ -28,7 +28,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from corvid.llm.repeats import (
     NO_RANGES, NO_SPANS, RANGES, SPANS, anchored_runs, blocks, by_row, context_fingerprints, covered, judged_ranges,
-    record_batch, repeated_spans, shared_ranges, staged,
+    record_batch, repeated_spans, shared_ranges, staged, unused_name,
 )
 from corvid.llm.rolling import Spans, mix
 
@@ -59,7 +59,9 @@ def remove_repeated_strings(
     separate documents.  A null text is empty; an empty table gives an empty one.
     """
     counts = ["n_bytes", "n_removed", "n_spans"]
-    keyed = docs.drop(*counts).withColumn("_row", F.xxhash64(id_column, text_column)).withColumn(
+    others = docs.drop(*counts)
+    key, listed = unused_name(others, "_row"), unused_name(others, "_ranges")
+    keyed = others.withColumn(key, F.xxhash64(id_column, text_column)).withColumn(
         text_column, F.col(text_column).cast("binary")
     )
 
@@ -77,7 +79,7 @@ def remove_repeated_strings(
     def in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [NO_RANGES]
-            for row, text, ranges in zip(*(batch.column(c) for c in ("_row", text_column, "ranges"))):
+            for row, text, ranges in zip(*(batch.column(c) for c in (key, text_column, listed))):
                 data = np.frombuffer(text.as_py(), np.uint8)
                 for r in ranges.as_py():
                     spans = Spans(data[r["first"]:r["last"] + min_bytes])
@@ -95,7 +97,7 @@ def remove_repeated_strings(
     def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [NO_SPANS]
-            for row, text, ranges in zip(*(batch.column(c) for c in ("_row", text_column, "ranges"))):
+            for row, text, ranges in zip(*(batch.column(c) for c in (key, text_column, listed))):
                 data = np.frombuffer(text.as_py(), np.uint8)
                 for r in ranges.as_py():
                     identifiers = Spans(data[r["first"]:r["last"] + min_bytes]).all_of_length(gram)
@@ -105,7 +107,7 @@ def remove_repeated_strings(
             yield record_batch(out, "span row first unsure")
 
     result = StructType([
-        *(StructField(f.name, BinaryType()) if f.name == text_column else f for f in keyed.drop("_row").schema),
+        *(StructField(f.name, BinaryType()) if f.name == text_column else f for f in others.schema),
         *(StructField(c, LongType()) for c in counts),
     ])
 
@@ -113,17 +115,17 @@ def remove_repeated_strings(
         for batch in batches:
             done = [
                 _without(text.as_py() or b"", min_bytes, [(r["first"], r["last"]) for r in ranges or ()])
-                for text, ranges in zip(batch.column(text_column), batch.column("ranges").to_pylist())
+                for text, ranges in zip(batch.column(text_column), batch.column(listed).to_pylist())
             ]
             columns = {f.name: batch.column(f.name) for f in result[:-3]}
             columns[text_column] = pa.array([d[0] for d in done], batch.schema.field(text_column).type)
             columns |= {c: pa.array([d[i + 1] for d in done], pa.int64()) for i, c in enumerate(counts)}
             yield pa.record_batch(columns)
 
-    texts = keyed.select(F.col("_row").alias("row"), F.col(text_column).alias("text"))
+    texts = keyed.select(F.col(key).alias("row"), F.col(text_column).alias("text"))
     ranges = judged_ranges(staged(shared_ranges(texts.mapInArrow(initial, RANGES)), "shared-buckets"))
-    coarse = keyed.join(by_row(ranges.where("unsure or partner"), "unsure"), "_row").mapInArrow(in_steps, RANGES)
+    coarse = keyed.join(by_row(ranges.where("unsure or partner"), key, listed, "unsure"), key).mapInArrow(in_steps, RANGES)
     fine = judged_ranges(staged(shared_ranges(staged(coarse, "refined-buckets")), "shared-refined-buckets"))
-    single = keyed.join(by_row(fine.where("unsure or partner"), "unsure"), "_row").mapInArrow(one_by_one, SPANS)
+    single = keyed.join(by_row(fine.where("unsure or partner"), key, listed, "unsure"), key).mapInArrow(one_by_one, SPANS)
     whole = ranges.unionByName(fine).where("repeated").select("row", "first", "last")
-    return keyed.join(by_row(whole.unionByName(repeated_spans(single))), "_row", "left").mapInArrow(remove, result)
+    return keyed.join(by_row(whole.unionByName(repeated_spans(single)), key, listed), key, "left").mapInArrow(remove, result)

@@ -20,7 +20,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -143,22 +143,27 @@ def _raw_score(trees: PipelineModel, featured: DataFrame) -> DataFrame:
 
 
 def fit_toxicity(labelled: DataFrame, trees: int = 15, depth: int = 3) -> ToxicityModel:
-    """Fit on ``text`` and ``label`` (1 toxic, 0 not), a bounded sample; three quarters grow the trees, the rest calibrates.
+    """Fit on ``text`` and ``label`` (1 toxic, 0 not), a bounded sample.
 
-    With one label only (or none) there is nothing to learn, and every text scores 0.
+    Every fourth text of each label calibrates; the others give the lexicon and grow the trees.
+    Where the calibrating texts lack a label (under four texts have it), the trees' own
+    probabilities are the scores.  With one label only (or none) there is nothing to learn,
+    and every text scores 0.
     """
-    labelled = staged(labelled.select("text", F.col("label").cast("int").alias("label")), "toxicity-sample")
-    lexicon = learned_lexicon(labelled)
-    part = F.pmod(F.xxhash64("text"), F.lit(4)).alias("_part")
-    featured = staged(with_features(labelled.select("text", "label", part), lexicon), "toxicity-features")
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text"))
+    labelled = labelled.select("text", F.col("label").cast("int").alias("label"))
+    labelled = staged(labelled.withColumn("_part", turn % 4), "toxicity-sample")
+    lexicon = learned_lexicon(labelled.where("_part > 0"))
+    featured = staged(with_features(labelled, lexicon), "toxicity-features")
     grown = featured.where("_part > 0")
     if grown.select("label").distinct().count() < 2:
         return ToxicityModel(lexicon, None, None)
     assembler = VectorAssembler(inputCols=[f"_{name}" for name in FEATURES], outputCol="_vector")
     boosted = GBTClassifier(featuresCol="_vector", labelCol="label", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1)
     model = Pipeline(stages=[assembler, boosted]).fit(_columns(grown))
-    unseen = _raw_score(model, featured.where("_part = 0"))
-    calibration = IsotonicRegression(featuresCol="_raw", labelCol="label").fit(unseen) if not unseen.isEmpty() else None
+    unseen = featured.where("_part = 0")
+    both = unseen.select("label").distinct().count() == 2
+    calibration = IsotonicRegression(featuresCol="_raw", labelCol="label").fit(_raw_score(model, unseen)) if both else None
     return ToxicityModel(lexicon, model, calibration)
 
 

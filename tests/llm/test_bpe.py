@@ -47,3 +47,14 @@ def test_ids_equal_those_of_whole_texts(spark, ranks_file, reference, chunk, ove
 
 def test_empty_table(spark, ranks_file):
     assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), ranks_file).count() == 0
+
+
+def test_very_long_white_space(spark, ranks_file, reference):
+    texts = [" " * 1_000_000, "a" + "\n " * 30_000 + "b  c", " " * 20_000 + "x" + "\u3000" * 12_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "_row long, text string")
+    got = encode_texts(docs, ranks_file, decoded="back").collect()
+    for r in got:
+        assert bytes(r["back"]).decode() == texts[r["_row"]]
+        if r["_row"]:
+            assert np.frombuffer(r["ids"], "<u4").tolist() == reference.encode_ordinary(texts[r["_row"]])
+    assert len(got) == 3

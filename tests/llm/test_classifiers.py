@@ -53,6 +53,16 @@ def test_toxicity(spark):
     assert {r["score"] for r in score_toxicity(docs, unlearned).collect()} == {0.0}
 
 
+def test_toxicity_with_a_rare_label(spark):
+    rng = random.Random(5)
+    clean, toxic = sentences(rng, 300, WORDS["en"]), [t + " you snarkwit" for t in sentences(rng, 12, WORDS["en"], ["Snarkwit"])]
+    for known in (12, 3):  # 3 are too few to calibrate with
+        model = fit_toxicity(spark.createDataFrame([(t, 0) for t in clean] + [(t, 1) for t in toxic[:known]], "text string, label int"), trees=3)
+        assert (model.calibration is None) == (known == 3)
+        got = scored(score_toxicity(spark.createDataFrame(list(enumerate(toxic + clean[:50])), "doc_id long, text string"), model))
+        assert min(got[i]["score"] for i in range(known)) > max(got[i]["score"] for i in range(12, 62))
+
+
 def test_languages(spark):
     rng = random.Random(3)
     texts = [(t, lang) for lang, words in WORDS.items() for t in sentences(rng, 60, words)]

@@ -66,3 +66,15 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(empty).count() == 0
     assert remove_repeated_strings(empty).count() == 0
+
+
+@pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_strings])
+def test_many_equal_rows_and_clashing_columns(spark, remove):
+    rng = random.Random(9)
+    text = " ".join(f"word{rng.randrange(999)}" for _ in range(300))
+    rows = [(7, text, "a", "b")] * 1000 + [(8, "only here " * 3, "a", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, ranges string, _row string")
+    got = remove(docs)
+    assert got.columns[:4] == docs.columns
+    assert got.groupBy("doc_id", "n_removed", "ranges", "_row").count().count() == 2
+    assert got.where("doc_id = 7 and length(text) > 0").isEmpty()
