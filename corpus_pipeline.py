@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.bpe import decode_ids, encode_texts
+from corvid.llm.bpe import encode_texts
 from corvid.llm.decontamination import remove_benchmark_passages
 from corvid.llm.jobs import LABELLED_ROWS, RANKS_FILE
 from corvid.llm.labelled import fold, labelled_texts
@@ -53,9 +53,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, with the digest of the bytes they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks)
-    decoded = decode_ids(encoded.withColumn("token_ids", F.col("ids")), ranks)
-    return decoded.withColumn("text_sha256", F.sha2("decoded", 256)).drop("decoded")
+    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks, decoded="decoded")
+    return encoded.withColumn("text_sha256", F.sha2("decoded", 256)).drop("decoded").withColumnRenamed("ids", "token_ids")
 
 
 STAGES = [
