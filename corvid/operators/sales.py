@@ -91,3 +91,16 @@ def daily_sales(sales: DataFrame) -> DataFrame:
 def best_days(daily: DataFrame, k: int = 8) -> DataFrame:
     """The ``k`` dates with the largest ``totalPrice``; NULL totals excluded, ties to the earlier date."""
     return top_k(daily.filter(F.col("totalPrice").isNotNull()), [F.desc("totalPrice"), F.asc("orderDate")], k)
+
+
+def customer_accounts(sales: DataFrame) -> DataFrame:
+    """Per customer: order ``lines``, ``totalPrice`` and ``totalCount`` (as in ``daily_sales``) and the latest order date.
+
+    The same transformation runs in batch and on a stream.
+    """
+    return sales.groupBy("customerId").agg(
+        F.count("*").alias("lines"),
+        F.sum(F.col("productPrice") * F.col("productCount")).alias("totalPrice"),
+        F.sum("productCount").cast("long").alias("totalCount"),
+        F.max("orderDate").alias("lastOrderDate"),
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corvid import schemas
 from corvid.operators import football as fb
+from corvid.operators import players
 from corvid.plans.sqlutil import rounded
 from corvid.session import table_path
 from corvid.sources.readers import parquet_declared, read_table
@@ -375,3 +376,23 @@ FROM stints s
 LEFT JOIN players p ON p.playerId = s.playerId
 LEFT JOIN pm ON pm.playerId = s.playerId
 GROUP BY s.playerId, p.firstName, p.lastName, p.role"""
+
+
+def player_expected_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finishing of every player: goals against the goals expected from where the shots were taken."""
+    return players.expected_goals(read_table(spark, data_dir, "match_events"))
+
+
+def passing_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who passes to whom: completed passes between two players of a team over a season."""
+    return players.passing_network(read_table(spark, data_dir, "match_events"))
+
+
+PASSING_NETWORK_SQL = f"""WITH {_EVENTS}, followed AS (
+  SELECT *, lead(eventPlayerId) OVER half AS receiverId, lead(eventTeam) OVER half AS nextTeam FROM ev
+  WINDOW half AS (PARTITION BY matchId, eventPeriod ORDER BY eventTime, eventId)
+)
+SELECT competition, season, eventTeam AS team, eventPlayerId AS passerId, receiverId, CAST(count(*) AS BIGINT) AS passes
+FROM followed
+WHERE event = 'Pass' AND coalesce(list_contains(tags, 'Accurate'), false) AND nextTeam = eventTeam AND receiverId <> eventPlayerId
+GROUP BY ALL"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.operators import ml
+from corvid.operators import ml, model_selection
 from corvid.sources.readers import read_table
 
 FEATURES = ["X"]
@@ -82,6 +82,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.calendar_classifier_metrics(_measurements(spark, data_dir), REPORT_CASES, zone=ZONE)
 
 
+def calendar_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best kind of classifier for each case, chosen on training days and scored once on held-out days."""
+    return model_selection.calendar_model_selection(_measurements(spark, data_dir), ml.SIX_CASES, zone=ZONE)
+
+
 def cyclic_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.cyclic_scores(ml.stand_in_hour_predictions(_measurements(spark, data_dir), ZONE), 24)
 

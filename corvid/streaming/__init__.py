@@ -1,8 +1,10 @@
 """Structured Streaming jobs."""
 
 from corvid.streaming.retail import (
+    account_updates,
     best_days_updates,
     daily_sales_updates,
+    latest_accounts,
     latest_result,
     read_sales_stream,
     read_updates,
@@ -11,8 +13,10 @@ from corvid.streaming.retail import (
 )
 
 __all__ = [
+    "account_updates",
     "best_days_updates",
     "daily_sales_updates",
+    "latest_accounts",
     "latest_result",
     "read_sales_stream",
     "read_updates",

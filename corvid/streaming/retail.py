@@ -15,9 +15,10 @@ newest result can be found from the sink folder alone.  A batch that a restart
 replays comes out the same in the new run, and one copy is read.
 
 ``run_updates_until_caught_up`` is the update-mode form: each micro-batch
-emits only the dates whose totals it changed, so the output per file stays
-proportional to that file rather than to all dates seen so far.  This is the
-mode to use when the key grows without bound.
+emits only the rows whose totals it changed, so the output per file stays
+proportional to that file rather than to everything seen so far.  This is the
+mode to use when the key grows without bound, as customers do:
+``latest_accounts`` then takes every customer's newest row.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid import schemas
-from corvid.operators.sales import best_days, daily_sales
+from corvid.operators.sales import best_days, customer_accounts, daily_sales
 
 
 def read_sales_stream(
@@ -59,6 +60,11 @@ def daily_sales_updates(stream: DataFrame) -> DataFrame:
     return daily_sales(stream)
 
 
+def account_updates(stream: DataFrame) -> DataFrame:
+    """Running account of every customer."""
+    return customer_accounts(stream)
+
+
 def best_days_updates(stream: DataFrame, k: int = 8) -> DataFrame:
     """The ``k`` best dates of the running totals, recomputed after every micro-batch."""
     return best_days(daily_sales(stream), k)
@@ -118,11 +124,22 @@ def run_updates_until_caught_up(
 
 
 def _finished_batches(spark: SparkSession, sink_folder: str) -> dict[int, str]:
-    """The folder of every finished batch by its id; of a replayed batch, the newest run's."""
+    """The folder of every finished batch by its id; of a replayed batch, the newest run's.
+
+    A run that finished batch 0 began with a new checkpoint and counts everything
+    afresh, so the batches of all runs before it are left out.
+    """
     marks = spark._jvm.org.apache.hadoop.fs.Path(f"{sink_folder.rstrip('/')}/run=*/batchId=*/_SUCCESS")
     files = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
     folders = sorted(str(file.getPath().getParent().toString()) for file in files)  # runs sort by their start
-    return {int(folder.rpartition("=")[2]): folder for folder in folders}
+    batches: dict[int, str] = {}
+    runs: dict[str, dict[int, str]] = {}
+    for folder in folders:
+        run, _, batch = folder.rpartition("/batchId=")
+        runs.setdefault(run, {})[int(batch)] = folder
+    for own in runs.values():
+        batches = own if 0 in own else batches | own
+    return batches
 
 
 def latest_result(spark: SparkSession, sink_folder: str) -> str | None:
@@ -141,3 +158,11 @@ def read_updates(spark: SparkSession, sink_folder: str) -> DataFrame:
     folders = _finished_batches(spark, sink_folder).values()
     updates = spark.read.option("basePath", sink_folder).parquet(*folders)
     return updates.drop("run").withColumn("batchId", F.col("batchId").cast("long"))
+
+
+def latest_accounts(spark: SparkSession, sink_folder: str) -> DataFrame:
+    """Every customer's newest account among the updates of ``account_updates`` that any run finished writing."""
+    updates = read_updates(spark, sink_folder)
+    account = F.struct(*(c for c in updates.columns if c not in ("customerId", "batchId")))
+    newest = updates.groupBy("customerId").agg(F.max_by(account, "batchId").alias("account"))
+    return newest.select("customerId", "account.*")

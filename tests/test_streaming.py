@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import threading
 import time
 
-from corvid.operators.sales import best_days, daily_sales
+from corvid.operators.sales import best_days, customer_accounts, daily_sales
 from corvid.schemas import RETAIL_SALES
 from corvid.streaming import (
+    account_updates,
     best_days_updates,
     daily_sales_updates,
+    latest_accounts,
     latest_result,
     read_sales_stream,
     read_updates,
@@ -159,3 +162,50 @@ def test_files_that_arrive_while_the_stream_runs_count(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(written).collect())
     assert got == sorted(tuple(r) for r in daily_sales(_batch(spark, landing)).collect())
     assert not spark.streams.active
+
+
+def test_a_run_with_a_new_checkpoint_has_the_latest_result(spark, tmp_path):
+    landing, sink = f"{tmp_path}/in", f"{tmp_path}/out"
+    for i in range(2):
+        _arrive(landing, i)
+    run_until_caught_up(daily_sales_updates(_one_file_per_batch(spark, landing)), sink, f"{tmp_path}/first")
+    _arrive(landing, 2)
+    written = run_until_caught_up(daily_sales_updates(read_sales_stream(spark, landing)), sink, f"{tmp_path}/second")
+    assert written.endswith("batchId=0") and latest_result(spark, sink).endswith(written)
+
+
+def test_accounts_survive_stops_crashes_and_a_new_checkpoint(spark, tmp_path, monkeypatch):
+    landing, sink = f"{tmp_path}/in", f"{tmp_path}/out"
+    # order lines made up for the test: accounts seen in one file or in several, one with a trailing space
+    files = [
+        [_line("O", f"2021-01-0{i + 1}", "2.5" if c != "C4" else "", "2").replace("C1", c, 1) for c in accounts]
+        for i, accounts in enumerate((["C1", "C2", "C2"], ["C1 ", "C3"], ["C2", "C3", "C4"]))
+    ]
+    monkeypatch.setattr(sys.modules[__name__], "FILES", files)
+
+    def run(checkpoint: str) -> int:
+        return run_updates_until_caught_up(account_updates(_one_file_per_batch(spark, landing)), sink, f"{tmp_path}/{checkpoint}")
+
+    def check() -> None:
+        batch = customer_accounts(spark.read.schema(RETAIL_SALES).option("sep", ";").option("ignoreTrailingWhiteSpace", False).csv(landing))
+        assert latest_accounts(spark, sink).columns == batch.columns
+        assert sorted(map(tuple, latest_accounts(spark, sink).collect())) == sorted(map(tuple, batch.collect()))
+
+    _arrive(landing, 0)
+    assert run("first") == 1
+    check()
+    _arrive(landing, 1)
+    assert run("first") == 1
+    check()
+    # the last commit is undone, as if the run had crashed before it: its batch is replayed
+    os.remove(f"{tmp_path}/first/commits/1")
+    os.remove(f"{tmp_path}/first/commits/.1.crc")
+    _arrive(landing, 2)
+    assert run("first") == 2
+    check()
+    # a crashed run's half-written batch
+    spark.range(3).selectExpr("'C1' AS customerId", "id AS lines").write.parquet(f"{sink}/run=r9/batchId=3")
+    os.remove(f"{sink}/run=r9/batchId=3/_SUCCESS")
+    check()
+    assert run("second") == 3
+    check()
