@@ -35,12 +35,11 @@ def day_group(groups: int = 5):
     return F.pmod(F.floor(F.col("time") / 86400), F.lit(groups)).cast("int")
 
 
-def right_predictions(train: DataFrame, unseen: DataFrame, kind: Callable[[], Estimator]) -> int:
+def right_predictions(train: DataFrame, labels: Sequence[int], unseen: DataFrame, kind: Callable[[], Estimator]) -> int:
     """How many ``unseen`` rows a new model fitted on ``train`` labels right; none if there is nothing to fit on.
 
-    Labels are numbered by their order in ``train``, as the classifiers expect them without gaps.
+    ``labels`` are those found in ``train``.  They are numbered by their order, as the classifiers expect them without gaps.
     """
-    labels = sorted(r["label"] for r in train.select("label").distinct().collect())
     if not labels:
         return 0
     if len(labels) == 1:
@@ -60,17 +59,22 @@ def select_for_case(
     rows = case_rows(measurements, case, zone).select("label", array_to_vector("features").alias("features"), day_group(groups).alias("fold"))
     rows = rows.persist()
     try:
-        sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
-        test_rows = sizes.pop(0, 0)
-        train, train_rows = rows.where("fold > 0"), sum(sizes.values())
+        counts = {(r["fold"], r["label"]): r["count"] for r in rows.groupBy("fold", "label").count().collect()}
+        test_rows = sum(n for (fold, _), n in counts.items() if fold == 0)
+        train_rows = sum(counts.values()) - test_rows
+
+        def right(tested: int, kind: str) -> int:
+            """Right predictions in one fold by a model of the other training folds."""
+            train = rows.where((F.col("fold") > 0) & (F.col("fold") != tested))
+            labels = sorted({label for fold, label in counts if fold not in (0, tested)})
+            return right_predictions(train, labels, rows.where(F.col("fold") == tested), kinds[kind])
+
         if not train_rows:
             return None
-        accuracy = {
-            name: 100 * sum(right_predictions(train.where(F.col("fold") != f), train.where(F.col("fold") == f), kind) for f in sizes) / train_rows
-            for name, kind in kinds.items()
-        }
+        folds = sorted({fold for fold, _ in counts if fold > 0})
+        accuracy = {kind: 100 * sum(right(fold, kind) for fold in folds) / train_rows for kind in kinds}
         best = max(accuracy, key=accuracy.get)
-        tested = 100 * right_predictions(train, rows.where("fold = 0"), kinds[best]) / test_rows if test_rows else None
+        tested = 100 * right(0, best) / test_rows if test_rows else None
         return case.name, train_rows, test_rows, best, accuracy[best], accuracy[FOREST], tested
     finally:
         rows.unpersist()

@@ -45,7 +45,7 @@ def test_few_rows(spark):
     one_day = select_for_case(measurements(spark, days=[1]), CASE, KINDS)  # no other fold to learn from
     assert one_day == ("solar_hour", 6, 0, FOREST, 0.0, 0.0, None)
     same = measurements(spark).select("time", F.lit(7).alias("label"))
-    assert right_predictions(same, same, KINDS[FOREST]) == 60
+    assert right_predictions(same, [7], same, KINDS[FOREST]) == 60
 
 
 def test_chosen_models_beat_the_most_frequent_month(spark):
