@@ -4,6 +4,9 @@ Start tags open elements of a tree and close what HTML lets authors leave open (
 new ``li`` ends the last one, a block ends a paragraph).  An element renders itself
 into lines when it closes and hands them to the element around it, so pages may be
 nested to any depth.
+
+What is hidden follows the page's own ``style`` attributes and elements, as far as these name
+a tag, class or id without regard to the elements around it.
 """
 
 from __future__ import annotations
@@ -11,7 +14,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,30 +44,85 @@ TOKEN = re.compile(
     r"<!--(?:>|->|.*?(?:--!?>|\Z))|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?)*+)(?:>|\Z)", re.S
 )
 ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+))?")
-NOT_SHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
+STYLE = re.compile(r"<style(?=[\s/>])[^>]*>(.*?)(?:</style|\Z)", re.S | re.I)
+RULE = re.compile(r"(@[^{}]*\{(?:[^{}]*\{[^{}]*\})*[^{}]*\})|([^{}]*)\{([^{}]*)\}")
+SELECTOR = re.compile(r"([a-zA-Z][\w-]*|\*)?((?:[.#][\w-]+)*)")
+SHOWN = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?", re.I)
 #: Marks a line whose white space stays as it is.
 KEPT = "\x00"
-#: Wider cells don't widen their column, so one long cell can't pad every row.
-COLUMN_WIDTH = 60
+#: Longer lines of a cell are wrapped at white space if another cell follows, as a browser does.
+CELL_WIDTH = 60
+#: The most columns and rows that HTML lets a cell span.
+MOST_COLUMNS, MOST_ROWS = 1_000, 65_534
+
+
+@dataclass
+class Cell:
+    lines: list[str]
+    columns: int
+    rows: int
+
+
+class Styles:
+    """Which elements a page's style rules show or hide."""
+
+    def __init__(self, html: str):
+        #: Declarations by a part of the selector (a class, an id, or the tag), with the selector's other parts.
+        self.rules: dict[str, list[tuple[int, int, set[str], str]]] = {}
+        for sheet in STYLE.findall(html):
+            for order, (_, selectors, declarations) in enumerate(RULE.findall(re.sub(r"/\*.*?(?:\*/|\Z)", " ", sheet, flags=re.S))):
+                if SHOWN.search(declarations):
+                    for selector in selectors.split(","):
+                        if (found := SELECTOR.fullmatch(selector.strip())) and found[0]:
+                            parts = {*re.findall(r"[.#][\w-]+", found[2]), *([found[1].lower()] if found[1] else [])} - {"*"}
+                            rank = sum(100 if p[0] == "#" else 10 if p[0] == "." else 1 for p in parts)
+                            self.rules.setdefault(max(parts, default="*"), []).append((rank, order, parts, declarations))
+
+    def of(self, tag: str, attributes: dict[str, str]) -> dict[str, str]:
+        """``display`` and ``visibility`` of an element, as far as anything sets them; the last and most important rule wins."""
+        found = [(-1, 0, "display:none")] if "hidden" in attributes else []
+        if self.rules:
+            own = {tag, *(f".{c}" for c in attributes.get("class", "").split()), "#" + attributes.get("id", "")}
+            found += [(rank, i, d) for part in (*own, "*") for rank, i, parts, d in self.rules.get(part, ()) if parts <= own]
+        found.sort()
+        values, important = {}, set()
+        for declarations in (*(d for *_, d in found), attributes.get("style", "")):
+            for name, value, urgent in SHOWN.findall(declarations):
+                name = name.lower()
+                if urgent or name not in important:
+                    values[name] = value.lower()
+                    important |= {name} if urgent else set()
+        return values
+
+
+def _span(attributes: dict[str, str], name: str, most: int) -> int:
+    value = attributes.get(name, "")
+    return min(int(value), most) if re.fullmatch(r"[1-9]\d{0,8}", value) else most if name == "rowspan" and value == "0" else 1
 
 
 class Element:
-    """An open element; blocks gather ``lines``, inline elements write to the block around them."""
+    """An open element; blocks gather ``lines``, inline elements write to the block around them.
+
+    A ``gone`` element is left out with all it holds.  In an unseen one (``hidden``), elements may be visible again.
+    """
 
-    def __init__(self, tag: str, attributes: dict[str, str], parent: Element | None):
+    def __init__(self, tag: str, attributes: dict[str, str], parent: Element | None, styles: dict[str, str]):
         self.tag = tag
         self.block = self if tag in BLOCKS or parent is None else parent.block
-        self.hidden = tag in UNSEEN or "hidden" in attributes or bool(NOT_SHOWN.search(attributes.get("style", "")))
-        self.hidden |= parent is not None and parent.hidden
+        self.gone = tag in UNSEEN or styles.get("display") == "none" or parent is not None and parent.gone
+        seen = styles.get("visibility", "inherit")
+        self.unseen = parent is not None and parent.unseen if seen in ("inherit", "unset") else seen in ("hidden", "collapse")
+        self.hidden = self.gone or self.unseen
         self.keeps_space = tag in ("pre", "textarea", "xmp") or parent is not None and parent.keeps_space
         self.lines: list[str] = []
         self.inline: list[str] = []
-        self.rows: list[list[str]] = []
+        self.rows: list[list[Cell]] = []
         self.gap = False
         start = attributes.get("start", "")
         self.number = int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1
-        span = attributes.get("colspan", "")
-        self.columns = min(int(span), 100) if re.fullmatch(r"[1-9]\d{0,8}", span) else 1
+        value = attributes.get("value", "")
+        self.value = int(value) if re.fullmatch(r"-?\d{1,9}", value) else None
+        self.spans = _span(attributes, "colspan", MOST_COLUMNS), _span(attributes, "rowspan", MOST_ROWS)
 
     def end_line(self) -> None:
         """Move the inline text so far into lines, with a blank line before it if one is due."""
@@ -82,13 +142,51 @@ class Element:
             self.gap = spaced
 
 
-def aligned(rows: list[list[str]]) -> list[str]:
-    """Table rows with every column as wide as its widest cell, two spaces apart."""
-    widths: dict[int, int] = {}
+def _placed(rows: list[list[Cell]]) -> list[dict[int, list[str]]]:
+    """The lines of each row's cells by column; cells of earlier rows may reach into a row."""
+    placed, taken = [], {}
     for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths.get(i, 0), len(cell) if len(cell) <= COLUMN_WIDTH else 0)
-    return ["  ".join(cell.ljust(widths[i]) for i, cell in enumerate(row)).rstrip() for row in rows]
+        taken = {column: left - 1 for column, left in taken.items() if left > 1}
+        lines, column = {}, 0
+        for cell in row:
+            while column in taken:
+                column += 1
+            lines[column] = cell.lines
+            if cell.rows > 1:
+                taken |= dict.fromkeys(range(column, column + cell.columns), cell.rows)
+            column += cell.columns
+        placed.append(lines)
+    return placed
+
+
+def _wrapped(line: str) -> list[str]:
+    """Pieces of a line that fit in a cell; a longer word stays whole."""
+    indent = re.match(r" *", line)[0]
+    return re.findall(rf"\S.{{0,{CELL_WIDTH - 1}}}(?=\s|\Z)|\S+", line) if len(line) > CELL_WIDTH else [indent + line[len(indent):]]
+
+
+def aligned(rows: list[list[Cell]]) -> list[str]:
+    """The rows of a table: every column as wide as its widest cell, two spaces apart, cells of several lines side by side."""
+    placed = [row for row in _placed(rows) if any(map(any, row.values()))]
+    widths = dict.fromkeys(sorted({column for row in placed for column in row}), 0)
+    for row in placed:
+        last = max(column for column, lines in row.items() if any(lines))
+        for column, lines in row.items():
+            if column < last:
+                row[column] = [piece for line in lines for piece in _wrapped(line)]
+            widths[column] = max(widths[column], *(min(len(x), CELL_WIDTH) for x in row[column]), 0)
+    starts, start = {}, 0
+    for column, width in widths.items():
+        starts[column], start = start, start + width + 2
+    found = []
+    for row in placed:
+        for pieces in zip_longest(*row.values(), fillvalue=""):
+            line = ""
+            for column, piece in zip(row, pieces):
+                if piece:
+                    line = (line + "  " if len(line) + 2 > starts[column] and line else line.ljust(starts[column])) + piece
+            found.append(line.rstrip())
+    return found
 
 
 def _close(element: Element, parent: Element) -> None:
@@ -97,19 +195,21 @@ def _close(element: Element, parent: Element) -> None:
         return
     element.end_line()
     around, tag, lines = parent.block, element.tag, element.lines
-    if element.hidden:
+    if element.gone:
         return
     if tag in ("tr", "thead", "tbody", "tfoot") and not lines:
-        around.rows += [r for r in element.rows if any(r)]
+        around.rows += element.rows
         return
     if element.rows:
         lines = lines + aligned(element.rows)
     if tag in ("td", "th"):
         if not around.rows:
             around.rows.append([])
-        around.rows[-1] += [" ".join(x.strip() for x in lines if x), *[""] * (element.columns - 1)]
+        around.rows[-1].append(Cell(lines, *element.spans))
         return
     around.end_line()
+    if tag == "li" and element.value is not None:
+        around.number = element.value
     if tag == "li" and lines:
         mark = f"{around.number}. " if around.tag == "ol" else "- "
         around.number += 1
@@ -122,7 +222,7 @@ def _close(element: Element, parent: Element) -> None:
 
 def visible_text(html: str) -> str:
     """The text a reader of the page sees."""
-    stack, is_open = [Element("html", {}, None)], Counter()
+    styles, stack, is_open = Styles(html), [Element("html", {}, None, {})], Counter()
 
     def close_to(depth: int) -> None:
         while len(stack) > depth:
@@ -178,7 +278,7 @@ def visible_text(html: str) -> str:
             attributes = {}
             if len(token[3]) > 1:
                 attributes = {k.lower(): unescape(v.strip("\"'")) for k, v in reversed(ATTRIBUTE.findall(token[3]))}
-            stack.append(Element(tag, attributes, stack[-1]))
+            stack.append(Element(tag, attributes, stack[-1], styles.of(tag, attributes)))
             is_open[tag] += 1
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(html, at)

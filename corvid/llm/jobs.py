@@ -12,7 +12,7 @@ from corvid.llm.decontamination import remove_benchmark_passages
 from corvid.llm.embedding_dedup import near_duplicate_vectors
 from corvid.llm.fill_middle import fill_in_middle, output_sha256, restored_sha256
 from corvid.llm.html_text import extract_text
-from corvid.llm.labelled import fold, labelled_texts
+from corvid.llm.labelled import even_labels, fold, labelled_texts
 from corvid.llm.language_tags import fit_languages, tag_languages
 from corvid.llm.packing import pack_sequences
 from corvid.llm.passage_dedup import remove_repeated_passages
@@ -24,7 +24,7 @@ from corvid.llm.whitening import whitened_components
 from corvid.sources.readers import read_table
 
 #: Labelled texts that a classifier and the language tagger are fitted on, at most.
-LABELLED_ROWS, LANGUAGE_ROWS = 8_000, 2_500
+LABELLED_ROWS, LANGUAGE_ROWS = 8_000, 400
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -99,7 +99,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its language, learned from the documents outside the held-out fifth."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold("doc_id", 5) == 0
-    model = fit_languages(labelled_texts(docs, docs.where(~held_out), "lang", LANGUAGE_ROWS))
+    known = even_labels(docs.where(~held_out), "lang", LANGUAGE_ROWS)
+    model = fit_languages(labelled_texts(docs, known, "lang", LANGUAGE_ROWS))
     tagged = tag_languages(docs.select("doc_id", "text"), model)
     return tagged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 

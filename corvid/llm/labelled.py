@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int, id
     chosen = known.select(id_column, F.col(label).alias("label")).orderBy(F.xxhash64(id_column), id_column).limit(rows)
     texts = docs.select(id_column, F.col(text_column).alias("text"))
     return texts.join(F.broadcast(chosen), id_column).select("text", "label")
+
+
+def even_labels(labels: DataFrame, label: str, rows: int, id_column: str = "doc_id") -> DataFrame:
+    """The id and label of about ``rows`` rows, as many of each label as there are, so that rare ones are learned too."""
+    known = labels.where(F.col(label).isNotNull() & F.col(id_column).isNotNull()).select(id_column, label)
+    kinds = known.agg(F.count_distinct(label)).first()[0]
+    turn = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(id_column), id_column))
+    return known.select(id_column, label, turn.alias("turn")).where(F.col("turn") <= max(1, rows // max(1, kinds))).drop("turn")

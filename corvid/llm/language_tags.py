@@ -115,12 +115,12 @@ class LanguageModel:
         return _normal(forward * backward)
 
 
-def fit_languages(labelled: DataFrame, runs: int = 6, run_words: int = 16, passes: int = 40, rate: float = 0.3) -> LanguageModel:
+def fit_languages(labelled: DataFrame, run_words: int = 16, passes: int = 40, rate: float = 0.3) -> LanguageModel:
     """Fit on ``text`` and ``label`` (the language), a bounded sample of texts.
 
-    Of each text, ``runs`` runs of ``run_words`` words are taken, evenly spread over all
-    of it, and spliced into chains of several languages.  The conditional
-    likelihood of their languages is raised by adaptive gradient steps.
+    Whole texts are cut into runs of ``run_words`` words, which are spliced into chains
+    of several languages.  The conditional likelihood of their languages is raised by
+    adaptive gradient steps.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +128,7 @@ def fit_languages(labelled: DataFrame, runs: int = 6, run_words: int = 16, passe
             texts, labels = [], []
             for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
                 group = WordGroup([(text.as_py() or "").encode()], LETTERS, lower=True)
-                for start in np.unique(np.linspace(0, max(0, len(group.starts) - run_words), runs).astype(int)).tolist():
+                for start in range(0, len(group.starts), run_words):
                     words = zip(group.starts[start:start + run_words].tolist(), group.ends[start:start + run_words].tolist())
                     texts.append(b" ".join(group.data[s:e].tobytes() for s, e in words))
                     labels.append(label)
@@ -172,28 +172,46 @@ def fit_languages(labelled: DataFrame, runs: int = 6, run_words: int = 16, passe
     return model
 
 
+SPANS = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
+
+
+def _language_spans(language: np.ndarray, group: WordGroup, names: np.ndarray) -> pa.Array:
+    """Per text, its runs of words of one language."""
+    text_of = group.text_of_word()
+    starts = np.flatnonzero((np.diff(language, prepend=-2) != 0) | (np.diff(text_of, prepend=-1) != 0))
+    ends = np.append(starts[1:], len(language))[:len(starts)]
+    base = group.first_word[text_of[starts]]
+    columns = pa.array(starts - base, pa.int64()), pa.array(ends - base, pa.int64()), pa.array(names[language[starts]].tolist(), pa.string())
+    offsets = np.searchsorted(starts, group.first_word).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(columns, fields=list(SPANS.value_type))).cast(SPANS)
+
+
 def tag_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """``docs`` without its text, with ``lang_pred`` and ``score``, the language's mean probability over all words.
 
+    ``lang_spans`` lists the runs of words in one language: ``first`` and ``end`` word, from 0, and ``lang``.
     A text that is null or has no letters gets ``und`` and 0.  Columns of the new names
     are replaced; repeated rows stay, and an empty table gives an empty one.
     """
-    shared, kept = docs.sparkSession.sparkContext.broadcast(model), docs.drop("lang_pred", "score")
+    shared, kept = docs.sparkSession.sparkContext.broadcast(model), docs.drop("lang_pred", "score", "lang_spans")
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNKNOWN], object)
         for batch in batches:
-            predicted, scores = [], []
+            predicted, scores, spans = [], [], []
             for _, texts in text_groups(batch.column(text_column)):
                 group = WordGroup(texts, LETTERS, lower=True)
                 sums = np.zeros((len(group.starts) + 1, max(1, len(names) - 1)))
-                np.cumsum(shared.value.word_probabilities(group), axis=0, out=sums[1:])
+                words = shared.value.word_probabilities(group)
+                np.cumsum(words, axis=0, out=sums[1:])
+                spans.append(_language_spans(words.argmax(1) if len(names) > 1 else np.full(len(words), -1), group, names))
                 mean = np.diff(sums[group.first_word], axis=0) / np.maximum(1, group.words_per_text())[:, None]
                 known = np.array([len(names) > 1 and LETTER.search(t.decode()) is not None for t in texts])
                 predicted += names[np.where(known, mean.argmax(1), -1)].tolist()
                 scores.append(np.where(known, np.clip(mean.max(1), 0, 1), 0))
             columns = pa.array(predicted, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores]))
-            yield batch.drop_columns([text_column]).append_column("lang_pred", columns[0]).append_column("score", columns[1])
+            tagged = batch.drop_columns([text_column]).append_column("lang_pred", columns[0]).append_column("score", columns[1])
+            yield tagged.append_column("lang_spans", pa.concat_arrays([pa.array([], SPANS), *spans]))
 
-    others = [f for f in kept.schema if f.name != text_column]
-    return kept.mapInArrow(tag, StructType([*others, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+    new = StructType.fromDDL("lang_pred string, score double, lang_spans array<struct<first: bigint, end: bigint, lang: string>>")
+    return kept.mapInArrow(tag, StructType([*(f for f in kept.schema if f.name != text_column), *new]))

@@ -144,7 +144,8 @@ def near_duplicate_groups(
     grouped = distinct.join(groups, F.col("simhash") == F.col("node"), "left").select(
         "simhash", "component_id", F.coalesce("component", "simhash").alias("component")
     )
-    lowest = grouped.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("component_id").alias("component_id"))
+    # rebalanced, so that both sides of the join are shuffled and a large component can be split
+    lowest = grouped.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("component_id").alias("component_id")).hint("rebalance")
     of_value = grouped.drop("component_id").join(lowest, "component").drop("component").hint("rebalance")
     return hashed.join(of_value, "simhash").select(id_column, "simhash", "component_id")
 

@@ -74,6 +74,11 @@ def test_languages(spark):
     got = scored(tag_languages(spark.createDataFrame([*((*r, None) for r in ODD), *held], "doc_id long, text string, lang string"), model))
     assert all(got[i]["lang_pred"] == lang for i, _, lang in held)
     assert {got[i]["lang_pred"] for i, _ in ODD} == {"und"}
+    spans = scored(tag_languages(spark.createDataFrame([(1, mixed), (2, ""), (3, mixed)], "doc_id long, text string"), model))
+    runs = [tuple(s) for s in spans[1]["lang_spans"]]
+    assert spans[2]["lang_spans"] == [] and spans[3]["lang_spans"] == spans[1]["lang_spans"]
+    assert [r[0] for r in runs[1:]] == [r[1] for r in runs[:-1]] and runs[-1][1] == len(words)
+    assert [lang for first, end, lang in runs for _ in range(first, end)] == [model.languages[w] for w in words]
 
 
 def test_forward_backward_equals_word_by_word_sums():

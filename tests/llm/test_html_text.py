@@ -26,6 +26,15 @@ PAGES = {
     "<a title=it's href=\"a>b\">link</a> <img alt='no'>it's": "link it's",
     "<dl><dt>term<dd>meaning<dt>next</dl>": "term\n  meaning\nnext",
     "<p>a</i></p></div>b</table>c": "a\n\nbc",
+    "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f</table>": "a  b  c\n   d  e\nf",
+    "<div style='visibility:hidden'>no<p style='visibility:visible'>yes<span>too</span></div>": "yestoo",
+    "<p style='display:none;display:block'>a<p style='display:none!important;display:block'>b": "a",
+    "<style>/* .b{} */ .x, p.y {display:none} #z{visibility:hidden} @media print{b{display:none}}</style><b class='w x'>no</b><p class=y>no<i class=y>a</i><i id=z>no</i><b>c</b>": "",
+    "<style>.x{display:none} .x.y{display:inline}</style><i class=x>no</i><i class='y x'>a</i><i hidden style='display:inline'>b</i>": "ab",
+    "<table><tr><td><p>one<p>two<ul><li>x<li>y</ul><td>side<tr><td>end<td>z</table>": "one  side\n\ntwo\n\n- x\n- y\nend  z",
+    "<table><tr><td><pre>a  b\n c</pre></table>": "a  b\n c",
+    "<ol><li>a<li value=5>b<li>c</ol>": "1. a\n5. b\n6. c",
+    f"<table><tr><td>{'long text ' * 10}<td>b<tr><td>c<td>d</table>": f"{'long text ' * 5}long text  b\n{('long text ' * 4).strip()}\nc{' ' * 60}d",
     "": "", "   ": "", "plain": "plain", "<p": "",
 }
 
