@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -67,3 +68,54 @@ def passing_network(events: DataFrame) -> DataFrame:
     )
     keys = ["competition", "season", F.col("eventTeam").alias("team"), F.col("eventPlayerId").alias("passerId"), "receiverId"]
     return received.groupBy(*keys).agg(F.count("*").alias("passes"))
+
+
+#: Columns and rows of the grid that the pitch is cut into for expected threat.
+GRID = 16, 12
+
+
+def _cell(place: Column) -> Column:
+    """The grid cell of a place; NULL if a coordinate is missing or off the pitch."""
+    column, row = (F.least(F.lit(n - 1), F.floor(place[axis] * n / 100)).cast("int") for n, axis in zip(GRID, "xy"))
+    inside = place["x"].between(0, 100) & place["y"].between(0, 100)
+    return F.when(inside, column * GRID[1] + row)
+
+
+def cell_threats(goals: np.ndarray, moves: np.ndarray, actions: np.ndarray) -> np.ndarray:
+    """The chance that play from each cell ends in a goal: the smallest solution of ``threat = (goals + moves @ threat) / actions``.
+
+    It is 0 in cells from which no goal can be reached.  The equations of the others have one solution.
+    """
+    reaches = goals > 0
+    while (more := reaches | (moves[:, reaches].sum(1) > 0)).sum() > reaches.sum():
+        reaches = more
+    threat = np.zeros(len(goals))
+    inner = np.ix_(reaches, reaches)
+    threat[reaches] = np.linalg.solve(np.diag(actions[reaches]) - moves[inner], goals[reaches])
+    return threat
+
+
+def expected_threat(events: DataFrame) -> DataFrame:
+    """Per season and player: completed passes, and how much they raised the chance of a goal.
+
+    Only counts per pair of grid cells reach the driver, whatever the number of events.
+    """
+    used = distinct_events(
+        events.where(F.col("event").isin("Pass", "Shot")).select("eventId", "season", "event", "eventPlayerId", "tags", "startPosition", "endPosition")
+    ).withColumns({"start": _cell(F.col("startPosition")), "end": F.when(F.col("event") == "Pass", _cell(F.col("endPosition")))})
+    used = used.where(F.col("start").isNotNull() & ((F.col("event") == "Shot") | F.col("end").isNotNull()))
+    scored = F.count_if((F.col("event") == "Shot") & _tagged("Goal"))
+    completed = (F.col("event") == "Pass") & _tagged("Accurate")
+    counts = used.groupBy("start", "end").agg(F.count("*").alias("actions"), scored.alias("goals"), F.count_if(completed).alias("moves"))
+    cells = GRID[0] * GRID[1]
+    goals, moves, actions = np.zeros(cells), np.zeros((cells, cells)), np.zeros(cells)
+    for r in counts.collect():
+        actions[r["start"]] += r["actions"]
+        goals[r["start"]] += r["goals"]
+        if r["end"] is not None:
+            moves[r["start"], r["end"]] = r["moves"]
+    threat = F.array(*map(F.lit, cell_threats(goals, moves, actions).tolist()))
+    passes = used.where(completed & F.col("eventPlayerId").isNotNull())
+    return passes.groupBy("season", F.col("eventPlayerId").alias("playerId")).agg(
+        F.count("*").alias("passes"), F.sum(F.get(threat, F.col("end")) - F.get(threat, F.col("start"))).alias("threatAdded")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corvid import schemas
 from corvid.operators import football as fb
-from corvid.operators import players
+from corvid.operators import forecasts, players
 from corvid.plans.sqlutil import rounded
 from corvid.session import table_path
 from corvid.sources.readers import parquet_declared, read_table
@@ -388,6 +388,16 @@ def passing_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.passing_network(read_table(spark, data_dir, "match_events"))
 
 
+def player_expected_threat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each player's passes raise the chance of a goal."""
+    return players.expected_threat(read_table(spark, data_dir, "match_events"))
+
+
+def match_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches that each season still lacks, forecast from its results so far."""
+    return forecasts.match_forecasts(match_results(spark, data_dir))
+
+
 PASSING_NETWORK_SQL = f"""WITH {_EVENTS}, followed AS (
   SELECT *, lead(eventPlayerId) OVER half AS receiverId, lead(eventTeam) OVER half AS nextTeam FROM ev
   WINDOW half AS (PARTITION BY matchId, eventPeriod ORDER BY eventTime, eventId)

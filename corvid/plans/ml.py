@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.operators import ml, model_selection
+from corvid.operators import forecasts, ml, model_selection
 from corvid.sources.readers import read_table
 
 FEATURES = ["X"]
@@ -87,6 +87,11 @@ def calendar_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_selection.calendar_model_selection(_measurements(spark, data_dir), ml.SIX_CASES, zone=ZONE)
 
 
+def power_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power use and solar production on held-out days, from time and weather alone."""
+    return forecasts.power_forecast(_measurements(spark, data_dir), ZONE)
+
+
 def cyclic_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.cyclic_scores(ml.stand_in_hour_predictions(_measurements(spark, data_dir), ZONE), 24)
 
