@@ -20,7 +20,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -145,14 +145,13 @@ def _raw_score(trees: PipelineModel, featured: DataFrame) -> DataFrame:
 def fit_toxicity(labelled: DataFrame, trees: int = 15, depth: int = 3) -> ToxicityModel:
     """Fit on ``text`` and ``label`` (1 toxic, 0 not), a bounded sample.
 
-    Every fourth text of each label calibrates; the others give the lexicon and grow the trees.
-    Where the calibrating texts lack a label (under four texts have it), the trees' own
+    A quarter of the texts calibrates; the others give the lexicon and grow the trees.
+    Where the calibrating texts lack a label, as a rare one may, the trees' own
     probabilities are the scores.  With one label only (or none) there is nothing to learn,
     and every text scores 0.
     """
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text"))
     labelled = labelled.select("text", F.col("label").cast("int").alias("label"))
-    labelled = staged(labelled.withColumn("_part", turn % 4), "toxicity-sample")
+    labelled = staged(labelled.withColumn("_part", F.pmod(F.xxhash64("text"), F.lit(4))), "toxicity-sample")
     lexicon = learned_lexicon(labelled.where("_part > 0"))
     featured = staged(with_features(labelled, lexicon), "toxicity-features")
     grown = featured.where("_part > 0")
