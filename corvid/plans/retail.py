@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corvid.operators import baskets
+from corvid.plans.sqlutil import rounded
 from corvid.sources.readers import read_table
 
 MIN_ORDERS = 3
+RECOMMENDED = 5
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +23,12 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.customer_retention(read_table(spark, data_dir, "retail_sales", ["customerId", "orderDate"]))
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products to offer each customer next, from what customers with similar purchases bought."""
+    sales = read_table(spark, data_dir, "retail_sales", ["customerId", "productId", "productCount"])
+    return baskets.product_recommendations(sales, RECOMMENDED)
+
+
 PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH b AS (
   SELECT DISTINCT orderId, productId FROM retail_sales WHERE productCount > 0
 ), p AS (SELECT productId, CAST(count(*) AS BIGINT) AS orders FROM b GROUP BY productId),
@@ -40,3 +48,18 @@ size AS (SELECT cohort, count(*) AS cohortCustomers FROM won GROUP BY cohort)
 SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS monthsAfter, CAST(count(*) AS BIGINT) AS customers,
        CAST(max(cohortCustomers) AS BIGINT) AS cohortCustomers, count(*) / max(cohortCustomers) AS retention
 FROM active JOIN won USING (customerId) JOIN size USING (cohort) GROUP BY 1, 2"""
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""WITH b AS (
+  SELECT DISTINCT customerId, productId FROM retail_sales WHERE productCount > 0
+), p AS (SELECT productId, count(*) AS buyers FROM b GROUP BY productId),
+alike AS (
+  SELECT x.productId AS have, y.productId AS productId, count(*) / sqrt(any_value(p.buyers) * any_value(q.buyers)) AS likeness
+  FROM b x JOIN b y ON x.customerId = y.customerId AND x.productId <> y.productId
+  JOIN p ON p.productId = x.productId JOIN p q ON q.productId = y.productId GROUP BY 1, 2
+), scores AS (
+  SELECT customerId, alike.productId, sum(likeness) AS score FROM b JOIN alike ON b.productId = have GROUP BY 1, 2
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY customerId ORDER BY {rounded("score", 6)} DESC, productId) AS INTEGER) AS rank
+  FROM scores ANTI JOIN b USING (customerId, productId)
+)
+SELECT customerId, rank, productId, score FROM ranked WHERE rank <= {RECOMMENDED}"""
