@@ -30,6 +30,11 @@ _decompress = zstandard.ZstdDecompressor().decompress
 #: Markers are frames of their own.  A rearranged text never holds their characters, so they are found again by their bytes.
 _MARKERS = {marker: _compress(marker) for marker in (PREFIX, SUFFIX, MIDDLE)}
 
+
+def _whole_text(frames: list[bytes]) -> str:
+    """The text of all frames.  Tasks import this by name, since a decompressor can't be sent to them."""
+    return b"".join(map(_decompress, frames)).decode()
+
 FRAMES = "array<struct<data: binary, units: bigint, chars: bigint>>"
 _FRAMES = pa.list_(pa.struct([("data", pa.binary()), ("units", pa.int64()), ("chars", pa.int64())]))
 _FILLED = pa.struct([("prefix_chars", pa.int64()), ("middle_chars", pa.int64()), ("output", pa.list_(pa.binary()))])
@@ -187,7 +192,7 @@ def frame_texts(frames: Column) -> Column:
 
     @F.arrow_udf("string")
     def text(rows: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(_decompress, row)).decode() for row in rows.to_pylist()], pa.string())
+        return pa.array([_whole_text(row) for row in rows.to_pylist()], pa.string())
 
     return text(frames)
 
