@@ -83,9 +83,17 @@ def _shared_buckets(rows: DataFrame, masks: set[int], distance: int) -> DataFram
         nexts = [(_signed(m), _signed(n)) for m in masks for n in covering_masks(m, distance)]
         tables = rows.sparkSession.createDataFrame(nexts, "mask long, next long")
         dealt = rows.join(F.broadcast(tables), "mask").select("simhash", F.col("next").alias("mask"))
-    dealt = dealt.withColumn("key", F.col("simhash").bitwiseAND(F.col("mask")))
+    return staged(_with_company(dealt.withColumn("key", F.col("simhash").bitwiseAND(F.col("mask")))), "simhash-buckets")
+
+
+def _with_company(dealt: DataFrame) -> DataFrame:
+    """The rows that share their ``mask`` and ``key`` with others, with the number ``n`` of rows that do.
+
+    Spark takes the size of the table before its rows were dealt to the masks for
+    that of the counts, and would collect them on the driver; so the join is a merge.
+    """
     sizes = dealt.groupBy("mask", "key").agg(F.count("*").alias("n")).where("n > 1").hint("rebalance")
-    return staged(dealt.join(sizes, ["mask", "key"]), "simhash-buckets")
+    return dealt.join(sizes.hint("merge"), ["mask", "key"])
 
 
 def _bucket_links(buckets: DataFrame, distance: int) -> DataFrame:
@@ -141,13 +149,14 @@ def near_duplicate_groups(
     first = F.min(id_column).alias("component_id")
     distinct = hashed.groupBy("simhash").agg(first)
     groups = staged(connected_components(near_fingerprints(distinct, distance)), "simhash-groups")
-    grouped = distinct.join(groups, F.col("simhash") == F.col("node"), "left").select(
+    grouped = distinct.join(groups.hint("merge"), F.col("simhash") == F.col("node"), "left").select(
         "simhash", "component_id", F.coalesce("component", "simhash").alias("component")
     )
-    # rebalanced, so that both sides of the join are shuffled and a large component can be split
+    # rebalanced, so that both sides of the join are shuffled and a large component can be split;
+    # merged, since these tables have a row per text and must not be collected on the driver
     lowest = grouped.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("component_id").alias("component_id")).hint("rebalance")
-    of_value = grouped.drop("component_id").join(lowest, "component").drop("component").hint("rebalance")
-    return hashed.join(of_value, "simhash").select(id_column, "simhash", "component_id")
+    of_value = grouped.drop("component_id").join(lowest.hint("merge"), "component").drop("component").hint("rebalance")
+    return hashed.join(of_value.hint("merge"), "simhash").select(id_column, "simhash", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, distance: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
