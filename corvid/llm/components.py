@@ -14,6 +14,7 @@ from corvid.llm.repeats import staged
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    """The smallest neighbour of every node, to be merged with the edges and never collected on the driver."""
     return edges.groupBy("a").agg(F.min("b").alias("low")).hint("rebalance")
 
 
@@ -21,12 +22,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node with the smallest node around it."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     low = _lowest_neighbours(both).select("a", F.least("a", "low").alias("low"))
-    return both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    return both.where("b > a").join(low.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours with the smallest of them."""
-    moved = edges.join(_lowest_neighbours(edges), "a")
+    moved = edges.join(_lowest_neighbours(edges).hint("merge"), "a")
     star = moved.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a > b")
     return star.unionByName(moved.where("b = low").select("a", "b")).distinct()
 
