@@ -90,7 +90,7 @@ def product_recommendations(sales: DataFrame, k: int = 5) -> DataFrame:
     own = buyers.select(F.col("productId").alias("key"), F.col("productId").alias("match"), F.lit(float("-inf")).alias("weight"))
     scores = best_matches(
         bought.select(F.col("customerId").alias("id"), F.col("productId").alias("key"), F.lit(1.0).alias("weight")), likeness.unionByName(own),
-        bought.agg(F.count_distinct("customerId")).scalar(), buyers.agg(F.count("*")).scalar(), k,
+        bought.agg(F.count("*")).scalar(), buyers.agg(F.count("*") * F.count("*")).scalar(), k,
     ).select(F.col("id").alias("customerId"), F.col("match").alias("productId"), "score")
     best = top_n_per_group(scores, ["customerId"], [F.desc(F.round("score", 6)), F.asc("productId")], k, rank_col="rank")
     return best.select("customerId", "rank", "productId", "score")
